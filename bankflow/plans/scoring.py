@@ -127,3 +127,17 @@ FROM raw_transactions t LEFT JOIN country_ref c ON t.location_country = c.countr
 def approx_transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts and distinct estimates of every raw transaction column."""
     return profile.approx_profile(read_table(spark, data_dir, "raw_transactions"))
+
+
+STREAM_SCORED_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, transaction_date, amount, currency, transaction_type, channel,
+       merchant_name, merchant_category, location_country, location_city, is_flagged, _file,
+       CASE WHEN amount > 1000 THEN 'HIGH' WHEN amount BETWEEN 500 AND 1000 THEN 'MEDIUM' ELSE 'LOW' END
+         AS risk_level
+FROM raw_transactions
+"""
+
+HIGH_RISK_ALERTS_SQL = """
+SELECT transaction_id, customer_id, transaction_date, amount, currency, is_flagged, _file
+FROM raw_transactions WHERE amount > 1000
+"""
