@@ -141,3 +141,11 @@ HIGH_RISK_ALERTS_SQL = """
 SELECT transaction_id, customer_id, transaction_date, amount, currency, is_flagged, _file
 FROM raw_transactions WHERE amount > 1000
 """
+
+
+def flag_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Scores of held-out transactions from a fraud-flag model trained on the rest."""
+    from bankflow.operators import fraud_model
+
+    tx = read_table(spark, data_dir, "raw_transactions")
+    return fraud_model.train_and_score(tx, f"{new_work_dir(spark, 'flag_model')}/model", seed)

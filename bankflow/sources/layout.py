@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Cluster keys of the pipeline's tables: columns, or expressions over them.
-CLUSTER_KEYS: dict[str, list] = {
-    "transactions": ["customer_id", F.to_date("transaction_date")],
-    "customers": ["income_bracket", F.to_date("customer_since")],
+# Cluster keys of the pipeline's tables: columns, or SQL expressions over them.
+CLUSTER_KEYS: dict[str, list[str]] = {
+    "transactions": ["customer_id", "to_date(transaction_date)"],
+    "customers": ["income_bracket", "to_date(customer_since)"],
     "accounts": ["account_status", "credit_limit"],
     "credits": ["credit_score", "total_credit_used"],
     "watchlists": ["risk_category", "source"],
@@ -30,7 +30,7 @@ ROWS_PER_FILE = 1_000_000
 
 
 def _key(k: str | Column) -> Column:
-    return F.col(k) if isinstance(k, str) else k
+    return F.expr(k) if isinstance(k, str) else k
 
 
 def clustered(df: DataFrame, keys: Sequence[str | Column], num_partitions: int | None = None) -> DataFrame:
