@@ -10,6 +10,29 @@ from pyspark.sql import functions as F
 from bankflow.schemas import FILE_COL
 
 
+# Copies of one row generated by a single task before the work is spread.
+COPIES_PER_TASK = 100_000
+
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row of ``df`` repeated ``times`` times (a column of counts), that column dropped.
+
+    Rows needing more than ``COPIES_PER_TASK`` copies are first split into
+    chunks, and the chunks are spread across tasks before expansion, so a row
+    repeated a very large number of times never lands its copies in one task.
+    """
+    n = F.col(times)
+    small = df.where(n <= COPIES_PER_TASK)
+    small = small.select(*df.columns, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_copy"))
+    large = df.where(n > COPIES_PER_TASK)
+    chunks = large.select(*df.columns, F.explode(F.sequence(F.lit(0), ((n - 1) / COPIES_PER_TASK).cast("long")))
+                          .alias("_chunk"))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    size = F.least(n - F.col("_chunk") * COPIES_PER_TASK, F.lit(COPIES_PER_TASK))
+    large = spread.select(*df.columns, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy"))
+    return small.unionByName(large).drop("_copy", times)
+
+
 def pending_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Raw rows of files not yet promoted: their ``_file`` occurs in no staged row.
 
@@ -37,10 +60,9 @@ def table_changes(old: DataFrame, new: DataFrame, columns: Sequence[str], key: s
     per_key = (net.where(F.col(key).isNotNull()).groupBy(key)
                .agg((F.max("_net") > 0).alias("_ins"), (F.min("_net") < 0).alias("_del"))
                .select(key, (F.col("_ins") & F.col("_del")).alias("is_update")))
-    flagged = net.join(per_key, key, "left")
-    return flagged.select(
+    flagged = net.join(per_key, key, "left").select(
         *cols,
         F.when(F.col("_net") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias("action"),
         F.coalesce(F.col("is_update"), F.lit(False)).alias("is_update"),
-        F.explode(F.array_repeat(F.lit(0), F.abs(F.col("_net")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        F.abs(F.col("_net")).alias("_times"))
+    return repeat_rows(flagged, "_times")

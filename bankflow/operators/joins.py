@@ -87,7 +87,9 @@ def join_changes_literal(raw: DataFrame, pending: DataFrame, key: str = "custome
     The pending side is reduced to one count per key before the shuffle, and
     the copies are generated after the join, so only counts cross the network.
     """
+    from bankflow.operators.changes import repeat_rows
+
     counts = pending.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
-    joined = raw.join(counts, key, "left")
-    copies = F.explode(F.array_repeat(F.lit(0), F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1)).cast("int")))
-    return joined.select(*[F.col(c) for c in raw.columns], copies.alias("_copy")).drop("_copy")
+    joined = raw.join(counts, key, "left").select(
+        *[F.col(c) for c in raw.columns], F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1)).alias("_times"))
+    return repeat_rows(joined, "_times")

@@ -18,17 +18,21 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequen
     inserted.  Keys compare with ``=``, so NULL keys never match: such source
     rows are inserted and such target rows kept.  Nothing is deleted.
 
-    Runs as one full outer join on the key; the result is a new table.
+    Updates are a left outer join of the target to the source, which adaptive
+    execution can split when one key holds many target rows; inserts are a
+    left anti join of the source to the target's distinct keys.  The result is
+    a new table.
     """
-    others = [c for c in columns if c != key]
-    t = target.select(*columns, F.lit(True).alias("_in_target"))
-    s = source.select(*[F.col(c).alias(f"_src_{c}") for c in columns], F.lit(True).alias("_in_source"))
-    joined = t.join(s, t[key] == s[f"_src_{key}"], "full_outer")
-    from_source = F.col("_in_source").isNotNull()
-    return joined.select(
-        F.when(F.col("_in_target").isNotNull(), F.col(key)).otherwise(F.col(f"_src_{key}")).alias(key),
-        *[F.when(from_source, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) for c in others],
-    ).select(*columns)
+    cols = list(columns)
+    others = [c for c in cols if c != key]
+    s = source.select(F.col(key).alias("_src_key"), *[F.col(c).alias(f"_src_{c}") for c in others],
+                      F.lit(True).alias("_in_source"))
+    updated = (target.select(*cols).join(s, F.col(key) == F.col("_src_key"), "left")
+               .select(F.col(key), *[F.when(F.col("_in_source"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
+                                     for c in others]))
+    target_keys = target.where(F.col(key).isNotNull()).select(key).distinct()
+    inserted = source.select(*cols).join(target_keys, key, "left_anti").select(*cols)
+    return updated.select(*cols).unionByName(inserted)
 
 
 def assert_unique_keys(source: DataFrame, key: str) -> None:

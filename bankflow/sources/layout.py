@@ -34,9 +34,15 @@ def _key(k: str | Column) -> Column:
 
 
 def clustered(df: DataFrame, keys: Sequence[str | Column], num_partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``keys`` and sort rows within each partition."""
+    """Range-partition on ``keys`` and sort rows within each partition.
+
+    A hash of the whole row is the last range key, so rows that share all
+    cluster keys (one hot customer, or every account with a zero limit) can
+    still be cut into several partitions instead of filling one.
+    """
     cols = [_key(k) for k in keys]
-    parted = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    spread = cols + [F.xxhash64(*[F.col(c) for c in df.columns])]
+    parted = df.repartitionByRange(num_partitions, *spread) if num_partitions else df.repartitionByRange(*spread)
     return parted.sortWithinPartitions(*cols)
 
 

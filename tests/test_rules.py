@@ -121,3 +121,15 @@ def test_country_fallback(spark):
     got = {r.transaction_id: (r.ref_currency, r.ref_cities) for r in joins.enrich_country(tx, countries).collect()}
     assert got == {"t1": ("JPY", ["Kobe", "Kyoto"]), "t2": ("USD", ["San Francisco"]),
                    "t3": ("USD", ["San Francisco"]), "t4": ("USD", ["San Francisco"])}
+
+
+def test_repeat_rows_spreads_large_counts(spark, monkeypatch):
+    from collections import Counter
+
+    from bankflow.operators import changes
+
+    monkeypatch.setattr(changes, "COPIES_PER_TASK", 7)
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 7), ("d", 8), ("e", 50)], "k string, n bigint")
+    out = changes.repeat_rows(df, "n")
+    assert out.columns == ["k"]
+    assert Counter(r.k for r in out.collect()) == {"a": 3, "c": 7, "d": 8, "e": 50}
