@@ -54,8 +54,8 @@ def features(tx: DataFrame) -> DataFrame:
 def pipeline(seed: int = 42) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=64,
-                        stepSize=0.2, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5, maxBins=32,
+                        stepSize=0.3, seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
