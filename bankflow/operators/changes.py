@@ -33,7 +33,7 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     return small.unionByName(large).drop("_copy", times)
 
 
-def pending_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
+def pending_changes(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Raw rows of files not yet promoted: their ``_file`` occurs in no staged row.
 
     Whole files are promoted together, so the staged side reduces to its

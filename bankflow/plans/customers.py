@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bankflow.functions.sql import register_bank_functions
 from bankflow.operators import changes, cleansing, joins, merge, screening, versions
 from bankflow.plans import REPORT_DATE
-from bankflow.schemas import CUSTOMERS, FILE_COL, PROMOTED_AT, columns
+from bankflow.schemas import CUSTOMERS, FILE_COL, columns
 from bankflow.sources.layout import CLUSTER_KEYS
 from bankflow.sources.tables import TableStore, new_work_dir, read_table, scan_table
 
@@ -218,7 +218,7 @@ SHARED_CUSTOMERS_SQL = f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM raw_customers
 
 def pending_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw customer rows of files not yet promoted to staging."""
-    return changes.pending_rows(read_table(spark, data_dir, "raw_customers"),
+    return changes.pending_changes(read_table(spark, data_dir, "raw_customers"),
                                 read_table(spark, data_dir, "staged_customers"))
 
 
@@ -234,8 +234,8 @@ def append_pending_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "append_pending_customers"))
     staged = read_table(spark, data_dir, "staged_customers")
     store.publish(staged.select(*staged_columns), "staging", "customers")
-    pending = changes.pending_rows(read_table(spark, data_dir, "raw_customers"), staged)
-    store.append(pending.select(*staged_columns), "staging", "customers", staged_columns)
+    pending = changes.pending_changes(read_table(spark, data_dir, "raw_customers"), staged)
+    store.append_rows(pending.select(*staged_columns), "staging", "customers", staged_columns)
     return store.read("staging", "customers")
 
 
@@ -249,7 +249,7 @@ SELECT {', '.join(CUSTOMER_COLUMNS)}, _file FROM ({PENDING_CUSTOMERS_SQL})
 def join_changes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw customer row left-joined to the pending rows on customer_id."""
     raw = read_table(spark, data_dir, "raw_customers")
-    pending = changes.pending_rows(raw, read_table(spark, data_dir, "staged_customers"))
+    pending = changes.pending_changes(raw, read_table(spark, data_dir, "staged_customers"))
     return joins.join_changes_literal(raw, pending, "customer_id")
 
 
@@ -267,10 +267,9 @@ def customer_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past promotion runs of the staging customers table, in time order."""
-    staged = read_table(spark, data_dir, "staged_customers")
-    return (staged.groupBy(PROMOTED_AT)
-            .agg(F.count(F.lit(1)).alias("rows_promoted"), F.count_distinct(FILE_COL).alias("files_promoted"))
-            .orderBy(PROMOTED_AT))
+    from bankflow.streaming.promote import promotion_history as runs
+
+    return runs(read_table(spark, data_dir, "staged_customers"))
 
 
 PROMOTION_HISTORY_SQL = """
@@ -283,7 +282,7 @@ def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the staging customers table, keeping its schema."""
     store = TableStore(spark, new_work_dir(spark, "truncate_staging"))
     store.publish(read_table(spark, data_dir, "staged_customers"), "staging", "customers")
-    return store.truncate("staging", "customers")
+    return store.truncate_table("staging", "customers")
 
 
 def scan_layer_table(spark: SparkSession, data_dir: str, layer: str = "raw", name: str = "accounts") -> DataFrame:

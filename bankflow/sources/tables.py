@@ -113,12 +113,21 @@ class TableStore:
             self.spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
         return self.read(layer, name)
 
-    def create(self, layer: str, name: str, schema) -> DataFrame:
+    def materialize(self, df: DataFrame, layer: str, name: str, temporary: bool = False) -> DataFrame:
+        """Create a table from a query: a published snapshot, or with ``temporary`` a
+        session-scoped view named ``<layer>_<name>`` that is computed when read."""
+        if temporary:
+            view = f"{layer}_{name}"
+            df.createOrReplaceTempView(view)
+            return self.spark.table(view)
+        return self.publish(df, layer, name)
+
+    def create_table(self, layer: str, name: str, schema) -> DataFrame:
         """Create or replace a table as an empty snapshot with ``schema``."""
         empty = self.spark.createDataFrame([], schema)
         return self.publish(empty, layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str, columns: Sequence[str] | None = None) -> None:
+    def append_rows(self, df: DataFrame, layer: str, name: str, columns: Sequence[str] | None = None) -> None:
         """``INSERT INTO table (columns) SELECT ...``: append by position, no deduplication.
 
         Values are cast to the table's column types; table columns not listed
@@ -138,8 +147,8 @@ class TableStore:
     def insert_values(self, layer: str, name: str, rows: Iterable[tuple]) -> None:
         """Append literal rows, as ``INSERT INTO ... VALUES``."""
         schema = self.read(layer, name).schema
-        self.append(self.spark.createDataFrame(list(rows), schema), layer, name)
+        self.append_rows(self.spark.createDataFrame(list(rows), schema), layer, name)
 
-    def truncate(self, layer: str, name: str) -> DataFrame:
+    def truncate_table(self, layer: str, name: str) -> DataFrame:
         """Empty a table and keep its schema, by publishing an empty snapshot."""
-        return self.create(layer, name, self.read(layer, name).schema)
+        return self.create_table(layer, name, self.read(layer, name).schema)

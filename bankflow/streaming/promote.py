@@ -55,7 +55,7 @@ def promote(spark: SparkSession, feed: str, raw_dir: str, staging_dir: str, chec
     start_promotion(spark, feed, raw_dir, staging_dir, checkpoint_dir, {"availableNow": True}).awaitTermination()
 
 
-def start_scheduled_promotion(spark: SparkSession, feed: str, raw_dir: str, staging_dir: str,
+def promote_continuously(spark: SparkSession, feed: str, raw_dir: str, staging_dir: str,
                               checkpoint_dir: str, every: str = PROMOTION_INTERVAL) -> StreamingQuery:
     """Promote on a processing-time schedule; ticks with nothing pending do no work."""
     return start_promotion(spark, feed, raw_dir, staging_dir, checkpoint_dir, {"processingTime": every})
@@ -66,7 +66,7 @@ def read_staging(spark: SparkSession, staging_dir: str, feed: str) -> DataFrame:
     return spark.read.parquet(staging_dir).select(*columns(FEED_SCHEMAS[feed]), FILE_COL, PROMOTED_AT)
 
 
-def promotion_runs(staged: DataFrame) -> DataFrame:
+def promotion_history(staged: DataFrame) -> DataFrame:
     """Past runs in time order with the rows and files each appended."""
     return (staged.groupBy(PROMOTED_AT)
             .agg(F.count(F.lit(1)).alias("rows_promoted"), F.count_distinct(FILE_COL).alias("files_promoted"))

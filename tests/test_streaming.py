@@ -36,7 +36,7 @@ def test_promotion_appends_each_row_once(spark, tmp_path):
     assert staged.count() == len(first) + len(second)
     expected = spark.createDataFrame(first + second, raw_schema("transactions")).drop("_loaded_at")
     assert staged.drop("_promoted_at").exceptAll(expected).count() == 0
-    runs = promote.promotion_runs(staged).collect()
+    runs = promote.promotion_history(staged).collect()
     assert [r.rows_promoted for r in runs] == [len(first), len(second)]
 
 
@@ -94,7 +94,7 @@ def test_customer_merge_stream(spark, tmp_path):
 def test_scheduled_promotion_skips_idle_ticks(spark, tmp_path):
     raw, staging, ck = str(tmp_path / "raw"), str(tmp_path / "staging"), str(tmp_path / "ck")
     _deliver(spark, raw, _tx_rows(0, 5, dt.datetime(2025, 1, 2), "f1"), 1)
-    query = promote.start_scheduled_promotion(spark, "transactions", raw, staging, ck, every="1 second")
+    query = promote.promote_continuously(spark, "transactions", raw, staging, ck, every="1 second")
     query.processAllAvailable()
     query.processAllAvailable()
     query.stop()

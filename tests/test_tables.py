@@ -17,15 +17,15 @@ def test_snapshot_publish_append_truncate(spark, tmp_path):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
     store.publish(df, "staging", "t")
     old_location = store.location("staging", "t")
-    store.append(spark.createDataFrame([(3, "c")], "x bigint, y string"), "staging", "t", ["v", "k"])
+    store.append_rows(spark.createDataFrame([(3, "c")], "x bigint, y string"), "staging", "t", ["v", "k"])
     assert sorted(tuple(r) for r in store.read("staging", "t").collect()) == [("a", 1), ("b", 2), ("c", 3)]
     store.insert_values("staging", "t", [("d", 4)])
     assert store.read("staging", "t").count() == 4
-    emptied = store.truncate("staging", "t")
+    emptied = store.truncate_table("staging", "t")
     assert emptied.count() == 0 and emptied.schema == df.schema
     assert store.location("staging", "t") != old_location
     assert spark.read.parquet(old_location).count() == 4
-    store.append(df, "staging", "t")
+    store.append_rows(df, "staging", "t")
     assert store.read("staging", "t").count() == 2
 
 
@@ -66,3 +66,11 @@ def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
     export_csv(df, str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out"), TRANSACTIONS)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_materialize_permanent_and_temporary(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    df = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    assert store.materialize(df, "analytics", "kept").collect() == df.collect()
+    temp = store.materialize(df, "analytics", "scratch", temporary=True)
+    assert spark.catalog.tableExists("analytics_scratch") and temp.collect() == df.collect()
