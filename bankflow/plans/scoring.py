@@ -149,3 +149,41 @@ def flag_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 
     tx = read_table(spark, data_dir, "raw_transactions")
     return fraud_model.train_and_score(tx, f"{new_work_dir(spark, 'flag_model')}/model", seed)
+
+
+def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer transaction risk figures and watchlist name hits."""
+    from bankflow.operators import risk
+
+    return risk.customer_risk_profile(read_table(spark, data_dir, "raw_transactions"),
+                                      read_table(spark, data_dir, "raw_customers"),
+                                      read_table(spark, data_dir, "raw_watchlists"))
+
+
+def _customer_risk_sql() -> str:
+    from bankflow.plans.customers import LATEST_CUSTOMER_SNAPSHOT_SQL
+
+    return f"""
+WITH tx AS (
+  SELECT customer_id, count(*) AS transaction_count,
+         count(*) FILTER (WHERE amount > 1000) AS high_risk_count,
+         count(*) FILTER (WHERE is_flagged) AS flagged_count,
+         sum(amount) AS total_amount,
+         avg(CASE WHEN is_flagged THEN 1.0 WHEN NOT is_flagged THEN 0.0 END) AS flagged_share,
+         min(transaction_date) AS first_transaction, max(transaction_date) AS last_transaction
+  FROM raw_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id),
+names AS (
+  SELECT customer_id, trim(regexp_replace(lower(first_name || ' ' || last_name), '\\s+', ' ', 'g')) AS k
+  FROM ({LATEST_CUSTOMER_SNAPSHOT_SQL}) WHERE first_name IS NOT NULL AND last_name IS NOT NULL),
+entities AS (
+  SELECT DISTINCT entity_id, trim(regexp_replace(lower(entity_name), '\\s+', ' ', 'g')) AS k
+  FROM raw_watchlists WHERE entity_name IS NOT NULL),
+hits AS (
+  SELECT n.customer_id, count(DISTINCT e.entity_id) AS watchlist_hits
+  FROM names n JOIN entities e ON n.k = e.k GROUP BY n.customer_id)
+SELECT tx.*, coalesce(h.watchlist_hits, 0) AS watchlist_hits
+FROM tx LEFT JOIN hits h ON tx.customer_id = h.customer_id
+"""
+
+
+CUSTOMER_RISK_PROFILE_SQL = _customer_risk_sql()

@@ -118,3 +118,17 @@ def kinds_of(schema, names) -> list[str]:
     simple = {"StringType": "string", "LongType": "bigint", "DoubleType": "double", "BooleanType": "boolean",
               "DateType": "date", "TimestampNTZType": "timestamp"}
     return [simple[type(schema[n].dataType).__name__] for n in names]
+
+
+def reject_reason(line: str, kinds: list[str], names: list[str]):
+    """Why a data line is rejected: quoting, field_count or bad_value:<column>; None if it loads."""
+    fields = split_fields(line)
+    if fields is None:
+        return "quoting"
+    if len(fields) != len(kinds):
+        return "field_count"
+    for (quoted, text), kind, name in zip(fields, kinds, names):
+        value = text if quoted or text not in ("", "null") else None
+        if not convert(value, kind)[0]:
+            return f"bad_value:{name}"
+    return None

@@ -42,6 +42,7 @@ CASES = [
     (governance.governed_scored_transactions, governance.GOVERNED_SCORED_TRANSACTIONS_SQL),
     (governance.seed_role_mapping, governance.SEEDED_ROLE_MAPPING_SQL),
     (feeds.export_feeds_csv, feeds.EXPORTED_TRANSACTIONS_SQL),
+    (scoring.customer_risk_profile, scoring.CUSTOMER_RISK_PROFILE_SQL),
 ]
 
 _connections = {}
