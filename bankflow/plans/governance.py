@@ -66,7 +66,7 @@ _MASKED_CUSTOMER_COLUMNS = """customer_id, 'MASKED' AS first_name, 'MASKED' AS l
 MASKED_CUSTOMERS_SQL = f"SELECT {_MASKED_CUSTOMER_COLUMNS} FROM raw_customers"
 
 
-def mask_transactions(spark: SparkSession, data_dir: str, role: str = "marketing") -> DataFrame:
+def mask_transactions(spark: SparkSession, data_dir: str, role: str = "customer_service") -> DataFrame:
     """Transactions as ``role`` sees them."""
     tx = read_table(spark, data_dir, "raw_transactions").select(*columns(TRANSACTIONS))
     return policies.mask_transactions(tx, role)
