@@ -52,11 +52,12 @@ def features(tx: DataFrame) -> DataFrame:
 
 
 def pipeline(seed: int = 42) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5, maxBins=32,
                         stepSize=0.3, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def train(tx: DataFrame, seed: int = 42) -> PipelineModel:

@@ -62,6 +62,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/bankflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_location(spark: SparkSession, qualified_name: str) -> str:
+    """Storage location of a catalog table, e.g. ``staging_schema.customers``."""
+    rows = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}")
+            .where(F.col("col_name") == "Location").collect())
+    return rows[0]["data_type"]
+
+
 class TableStore:
     """Layered tables under ``root``, registered as ``<layer>_schema.<name>``."""
 
@@ -81,9 +88,7 @@ class TableStore:
         return self.spark.catalog.tableExists(self.qualified(layer, name))
 
     def location(self, layer: str, name: str) -> str:
-        rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
-                .where(F.col("col_name") == "Location").collect())
-        return rows[0]["data_type"]
+        return table_location(self.spark, self.qualified(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
