@@ -265,6 +265,24 @@ def customer_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                                  CUSTOMER_COLUMNS, "customer_id")
 
 
+_ALL_CUSTOMER = ", ".join(CUSTOMER_COLUMNS)
+_SAME_ROW = " AND ".join(f"n.{c} IS NOT DISTINCT FROM o.{c}" for c in CUSTOMER_COLUMNS)
+CUSTOMER_TABLE_CHANGES_SQL = f"""
+WITH n AS (SELECT {_ALL_CUSTOMER}, count(*) AS c FROM raw_customers GROUP BY ALL),
+     o AS (SELECT {_ALL_CUSTOMER}, count(*) AS c FROM staged_customers GROUP BY ALL),
+     d AS (SELECT {', '.join(f'coalesce(n.{c}, o.{c}) AS {c}' for c in CUSTOMER_COLUMNS)},
+                  coalesce(n.c, 0) - coalesce(o.c, 0) AS net
+           FROM n FULL OUTER JOIN o ON {_SAME_ROW}),
+     k AS (SELECT customer_id, bool_or(net > 0) AND bool_or(net < 0) AS is_update
+           FROM d WHERE net <> 0 AND customer_id IS NOT NULL GROUP BY customer_id)
+SELECT {', '.join('d.' + c for c in CUSTOMER_COLUMNS)},
+       CASE WHEN d.net > 0 THEN 'INSERT' ELSE 'DELETE' END AS action,
+       coalesce(k.is_update, false) AS is_update
+FROM d LEFT JOIN k ON d.customer_id = k.customer_id, range(abs(d.net)) AS copies(i)
+WHERE d.net <> 0
+"""
+
+
 def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past promotion runs of the staging customers table, in time order."""
     from bankflow.streaming.promote import promotion_history as runs
@@ -285,6 +303,9 @@ def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.truncate_table("staging", "customers")
 
 
+TRUNCATED_STAGING_SQL = "SELECT * FROM staged_customers WHERE false"
+
+
 def scan_layer_table(spark: SparkSession, data_dir: str, layer: str = "raw", name: str = "accounts") -> DataFrame:
     """Every row of a raw or staging table, by layer and name."""
     return scan_table(spark, data_dir, layer, name)
@@ -299,6 +320,18 @@ def watchlist_name_screening(spark: SparkSession, data_dir: str) -> DataFrame:
                                               read_table(spark, data_dir, "raw_watchlists"))
 
 
+_NORMALISED = "trim(regexp_replace(lower({x}), '\\s+', ' ', 'g'))"
+WATCHLIST_SCREENING_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, {_NORMALISED.format(x="first_name || ' ' || last_name")} AS k
+           FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL),
+     w AS (SELECT entity_id, {_NORMALISED.format(x="entity_name")} AS k, risk_category
+           FROM raw_watchlists WHERE entity_name IS NOT NULL)
+SELECT c.customer_id, w.entity_id, max(w.risk_category) AS risk_category
+FROM c JOIN w ON c.k = w.k
+GROUP BY c.customer_id, w.entity_id
+"""
+
+
 def inject_missing_values(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 7) -> DataFrame:
     """Blank about ``rate`` of first names and, independently, of birth dates."""
     return cleansing.inject_missing(read_table(spark, data_dir, "raw_customers"),
@@ -312,6 +345,10 @@ def cluster_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return store.publish(df, "staging", f"{feed}_clustered", cluster_by=CLUSTER_KEYS[feed])
 
 
+CLUSTERED_SQL = {feed: f"SELECT * FROM raw_{feed}"
+                 for feed in ("transactions", "customers", "accounts", "credits", "watchlists")}
+
+
 def cluster_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions clustered by customer and transaction day."""
     return cluster_table(spark, data_dir, "transactions")

@@ -43,6 +43,11 @@ CASES = [
     (governance.seed_role_mapping, governance.SEEDED_ROLE_MAPPING_SQL),
     (feeds.export_feeds_csv, feeds.EXPORTED_TRANSACTIONS_SQL),
     (scoring.customer_risk_profile, scoring.CUSTOMER_RISK_PROFILE_SQL),
+    (customers.customer_table_changes, customers.CUSTOMER_TABLE_CHANGES_SQL),
+    (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
+    (customers.truncate_staging, customers.TRUNCATED_STAGING_SQL),
+    (customers.cluster_transactions, customers.CLUSTERED_SQL["transactions"]),
+    (customers.cluster_accounts, customers.CLUSTERED_SQL["accounts"]),
 ]
 
 _connections = {}
