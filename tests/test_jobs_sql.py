@@ -44,6 +44,7 @@ CASES = [
     (feeds.export_feeds_csv, feeds.EXPORTED_TRANSACTIONS_SQL),
     (scoring.customer_risk_profile, scoring.CUSTOMER_RISK_PROFILE_SQL),
     (customers.customer_table_changes, customers.CUSTOMER_TABLE_CHANGES_SQL),
+    (feeds.feed_freshness, feeds.FEED_FRESHNESS_SQL),
     (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
     (customers.truncate_staging, customers.TRUNCATED_STAGING_SQL),
     (customers.cluster_transactions, customers.CLUSTERED_SQL["transactions"]),
