@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankflow.schemas import FEED_SCHEMAS, FILE_COL, PROMOTED_AT, columns, raw_schema
+from bankflow.streaming import FILES_PER_TRIGGER
 
 # The schedule of the continuous transaction promotion.
 PROMOTION_INTERVAL = "1 minute"
 
 
-def raw_stream(spark: SparkSession, raw_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_stream(spark: SparkSession, raw_dir: str, feed: str,
+               max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The raw table of ``feed`` as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(raw_schema(feed)).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(raw_dir)
+    return (spark.readStream.schema(raw_schema(feed)).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(raw_dir))
 
 
 def staged_rows(raw: DataFrame, feed: str) -> DataFrame:
@@ -35,7 +35,7 @@ def staged_rows(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def start_promotion(spark: SparkSession, feed: str, raw_dir: str, staging_dir: str, checkpoint_dir: str,
-                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Start appending new raw rows of ``feed`` to its staging table.
 
     The Parquet file sink commits each micro-batch atomically through its

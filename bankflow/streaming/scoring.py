@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankflow.operators.scoring import high_risk_alerts, score_transactions
 from bankflow.schemas import FILE_COL
+from bankflow.streaming import FILES_PER_TRIGGER
 from bankflow.streaming.promote import raw_stream
 
 
@@ -22,14 +23,14 @@ def _start(df, name: str, out_dir: str, checkpoint_dir: str, trigger: dict | Non
 
 
 def start_scoring(spark: SparkSession, raw_dir: str, scored_dir: str, checkpoint_dir: str,
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Append every arriving raw transaction, with its risk band, to the scored table."""
     scored = score_transactions(raw_stream(spark, raw_dir, "transactions", max_files_per_trigger), keep=[FILE_COL])
     return _start(scored, "score_transactions", scored_dir, checkpoint_dir, trigger)
 
 
 def start_alerts(spark: SparkSession, raw_dir: str, alerts_dir: str, checkpoint_dir: str,
-                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Append an alert for every arriving raw transaction above the HIGH threshold."""
     alerts = high_risk_alerts(raw_stream(spark, raw_dir, "transactions", max_files_per_trigger))
     return _start(alerts, "high_risk_alerts", alerts_dir, checkpoint_dir, trigger)

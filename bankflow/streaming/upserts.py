@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankflow.operators import merge, versions
 from bankflow.schemas import CUSTOMERS, FILE_COL, LOADED_AT, TRANSACTIONS, columns, raw_schema
+from bankflow.streaming import FILES_PER_TRIGGER
 from bankflow.streaming.promote import raw_stream
 
 COMPACT_EVERY = 10
@@ -96,7 +97,7 @@ def current_transactions_table(spark: SparkSession, path: str) -> LatestVersionT
 
 
 def start_current_transactions(spark: SparkSession, raw_dir: str, table_dir: str, checkpoint_dir: str,
-                               trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                               trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER,
                                compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the latest version of each transaction id as raw transactions arrive."""
     table = current_transactions_table(spark, table_dir)
@@ -115,7 +116,7 @@ def customer_deliveries_table(spark: SparkSession, path: str) -> LatestVersionTa
 
 
 def start_customer_merge(spark: SparkSession, raw_dir: str, deliveries_dir: str, checkpoint_dir: str,
-                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                         trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER,
                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Collect the newest delivered version of each customer as raw customer files land."""
     table = customer_deliveries_table(spark, deliveries_dir)
