@@ -12,7 +12,7 @@ from bankflow.operators import changes, cleansing, joins, merge, screening, vers
 from bankflow.plans import REPORT_DATE
 from bankflow.schemas import CUSTOMERS, FILE_COL, columns
 from bankflow.sources.layout import CLUSTER_KEYS
-from bankflow.sources.tables import TableStore, new_work_dir, read_table, scan_table
+from bankflow.sources.tables import TableStore, new_work_dir, read_table, scan_table, table_path
 
 CUSTOMER_COLUMNS = columns(CUSTOMERS)
 
@@ -70,9 +70,8 @@ def cleanse_and_merge_customers(spark: SparkSession, data_dir: str, as_of: dt.da
     row; the result is written as a new snapshot and the table repointed.
     """
     store = TableStore(spark, new_work_dir(spark, "cleanse_and_merge_customers"))
-    store.publish(read_table(spark, data_dir, "staged_customers"), "staging", "customers")
-    cleansed = cleansing.cleanse_customers(store.read("staging", "customers"), as_of)
-    return store.publish(cleansed, "staging", "customers")
+    current = store.register(table_path(data_dir, "staged_customers"), "staging", "customers")
+    return store.publish(cleansing.cleanse_customers(current, as_of), "staging", "customers")
 
 
 CLEANSED_STAGING_SQL = f"""
@@ -233,6 +232,7 @@ def append_pending_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_columns = CUSTOMER_COLUMNS + [FILE_COL]
     store = TableStore(spark, new_work_dir(spark, "append_pending_customers"))
     staged = read_table(spark, data_dir, "staged_customers")
+    # The staging table here has the 13 customer columns and _file, so it starts as a copy.
     store.publish(staged.select(*staged_columns), "staging", "customers")
     pending = changes.pending_changes(read_table(spark, data_dir, "raw_customers"), staged)
     store.append_rows(pending.select(*staged_columns), "staging", "customers", staged_columns)
@@ -299,7 +299,7 @@ FROM staged_customers GROUP BY _promoted_at ORDER BY _promoted_at
 def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the staging customers table, keeping its schema."""
     store = TableStore(spark, new_work_dir(spark, "truncate_staging"))
-    store.publish(read_table(spark, data_dir, "staged_customers"), "staging", "customers")
+    store.register(table_path(data_dir, "staged_customers"), "staging", "customers")
     return store.truncate_table("staging", "customers")
 
 

@@ -25,9 +25,14 @@ LAYER_PREFIX = {"raw": "raw_", "staging": "staged_", "analytics": "", "security"
 _local_roots: dict[str, str] = {}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a given table is stored: ``<data_dir>/<name>.parquet``."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the given tables, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def scan_table(spark: SparkSession, data_dir: str, layer: str, name: str) -> DataFrame:
@@ -118,6 +123,18 @@ class TableStore:
             self.spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
         return self.read(layer, name)
 
+    def register(self, path: str, layer: str, name: str) -> DataFrame:
+        """Make existing Parquet data at ``path`` the table's current snapshot, without copying.
+
+        The store never writes into a registered location: appends and new
+        snapshots of the table go to folders of their own under the root.
+        """
+        schema = self.spark.read.parquet(path).schema
+        table = self.qualified(layer, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+        return self.read(layer, name)
+
     def materialize(self, df: DataFrame, layer: str, name: str, temporary: bool = False) -> DataFrame:
         """Create a table from a query: a published snapshot, or with ``temporary`` a
         session-scoped view named ``<layer>_<name>`` that is computed when read."""
@@ -146,6 +163,10 @@ class TableStore:
         aligned = df.select([
             (F.col(by_name[f.name]) if f.name in by_name else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in target.fields])
+        if not self.location(layer, name).rstrip("/").split(":", 1)[-1].startswith(self.root.split(":", 1)[-1]):
+            # The current snapshot lies outside the store (registered data): publish a
+            # snapshot of the existing rows first, so the append never writes there.
+            self.publish(self.read(layer, name), layer, name)
         aligned.write.insertInto(self.qualified(layer, name))
         self.spark.sql(f"REFRESH TABLE {self.qualified(layer, name)}")
 

@@ -74,3 +74,16 @@ def test_materialize_permanent_and_temporary(spark, tmp_path):
     assert store.materialize(df, "analytics", "kept").collect() == df.collect()
     temp = store.materialize(df, "analytics", "scratch", temporary=True)
     assert spark.catalog.tableExists("analytics_scratch") and temp.collect() == df.collect()
+
+
+def test_registered_data_is_never_written(spark, tmp_path):
+    given = str(tmp_path / "given.parquet")
+    spark.createDataFrame([("a", 1)], "k string, v bigint").write.parquet(given)
+    before = sorted(os.listdir(given))
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.register(given, "staging", "t").count() == 1
+    store.append_rows(spark.createDataFrame([("b", 2)], "k string, v bigint"), "staging", "t")
+    assert sorted(tuple(r) for r in store.read("staging", "t").collect()) == [("a", 1), ("b", 2)]
+    assert store.truncate_table("staging", "t").count() == 0
+    assert sorted(os.listdir(given)) == before
+    assert spark.read.parquet(given).count() == 1
