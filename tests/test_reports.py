@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute-force Python over the odd tables."""
+"""Reports checked against brute-force Python over the given tables."""
 
 import os
 from collections import Counter
