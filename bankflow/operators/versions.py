@@ -27,6 +27,22 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, F
     return picked.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in out])
 
 
+def repeated_keys(df: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """Keys occurring in more than one row: ``row_count``, ``version_count`` (distinct rows over
+    ``compared``, NULL equal to NULL) and ``file_count`` (distinct ``_file``).
+
+    A first pass reads only the key to find repeated keys; the wide distinct
+    counts then run on those rows alone.
+    """
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select(key))
+    rows = df.join(repeated, key, "left_semi")
+    return rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(F.struct(*[F.col(c) for c in compared])).alias("version_count"),
+        F.count_distinct(FILE_COL).alias("file_count"))
+
+
 def duplicate_transactions(tx: DataFrame) -> DataFrame:
     """Transaction ids delivered in more than one row.
 
@@ -35,10 +51,4 @@ def duplicate_transactions(tx: DataFrame) -> DataFrame:
     A first pass reads only the id column to find repeated ids; the wide
     distinct counts then run on those rows alone.
     """
-    repeated = (tx.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("transaction_id"))
-    rows = tx.join(repeated, "transaction_id", "left_semi")
-    return rows.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*columns(TRANSACTIONS))).alias("version_count"),
-        F.count_distinct(FILE_COL).alias("file_count"))
+    return repeated_keys(tx, "transaction_id", columns(TRANSACTIONS))

@@ -215,6 +215,36 @@ def shared_customers_view(spark: SparkSession, data_dir: str, view: str = "share
 SHARED_CUSTOMERS_SQL = f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM raw_customers"
 
 
+def staged_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids staged more than once, with how many distinct versions and files each has.
+
+    A key staged with differing values makes a merge by key ambiguous, so
+    these rows need review before the staging table feeds a merge.
+    """
+    staged = read_table(spark, data_dir, "staged_customers")
+    return versions.repeated_keys(staged, "customer_id", CUSTOMER_COLUMNS)
+
+
+STAGED_KEY_CONFLICTS_SQL = f"""
+SELECT customer_id, count(*) AS row_count, count(DISTINCT ({', '.join(CUSTOMER_COLUMNS)})) AS version_count,
+       count(DISTINCT _file) AS file_count
+FROM staged_customers GROUP BY customer_id HAVING count(*) > 1
+"""
+
+
+def legacy_staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged customer rows whose id no raw delivery carries (for example, migrated records)."""
+    staged = read_table(spark, data_dir, "staged_customers")
+    raw_keys = read_table(spark, data_dir, "raw_customers").select("customer_id")
+    return staged.join(raw_keys, "customer_id", "left_anti").select(*staged.columns)
+
+
+LEGACY_STAGED_CUSTOMERS_SQL = """
+SELECT * FROM staged_customers s
+WHERE NOT EXISTS (SELECT 1 FROM raw_customers r WHERE r.customer_id = s.customer_id)
+"""
+
+
 def pending_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw customer rows of files not yet promoted to staging."""
     return changes.pending_changes(read_table(spark, data_dir, "raw_customers"),

@@ -45,6 +45,8 @@ CASES = [
     (scoring.customer_risk_profile, scoring.CUSTOMER_RISK_PROFILE_SQL),
     (customers.customer_table_changes, customers.CUSTOMER_TABLE_CHANGES_SQL),
     (feeds.feed_freshness, feeds.FEED_FRESHNESS_SQL),
+    (customers.staged_key_conflicts, customers.STAGED_KEY_CONFLICTS_SQL),
+    (customers.legacy_staged_customers, customers.LEGACY_STAGED_CUSTOMERS_SQL),
     (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
     (customers.truncate_staging, customers.TRUNCATED_STAGING_SQL),
     (customers.cluster_transactions, customers.CLUSTERED_SQL["transactions"]),
