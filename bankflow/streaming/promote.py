@@ -44,7 +44,6 @@ def start_promotion(spark: SparkSession, feed: str, raw_dir: str, staging_dir: s
     """
     rows = staged_rows(raw_stream(spark, raw_dir, feed, max_files_per_trigger), feed)
     return (rows.writeStream.format("parquet").outputMode("append")
-            .queryName(f"promote_{feed}")
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start(staging_dir))

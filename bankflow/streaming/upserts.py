@@ -13,8 +13,6 @@ on stops and restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,16 +75,17 @@ class LatestVersionTable:
         self.read().write.mode("overwrite").parquet(f"{self.path}/base/batch={batch_id:012d}")
 
 
-def start_latest_versions(spark: SparkSession, source: DataFrame, table: LatestVersionTable, checkpoint_dir: str,
-                          name: str, trigger: dict | None = None, compact_every: int = COMPACT_EVERY,
-                          prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+def start_latest_versions(source: DataFrame, table: LatestVersionTable, checkpoint_dir: str,
+                          trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Stream ``source`` into ``table``: each micro-batch appends its latest versions, and every
+    ``compact_every`` batches the table is compacted into a new base."""
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        table.append_changes(rows, batch_id)
+        table.append_changes(batch, batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(batch_id)
 
-    return (source.writeStream.foreachBatch(upsert).queryName(name)
+    return (source.writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
@@ -102,8 +101,7 @@ def start_current_transactions(spark: SparkSession, raw_dir: str, table_dir: str
     """Keep the latest version of each transaction id as raw transactions arrive."""
     table = current_transactions_table(spark, table_dir)
     source = raw_stream(spark, raw_dir, "transactions", max_files_per_trigger)
-    return start_latest_versions(spark, source, table, checkpoint_dir, "current_transactions", trigger,
-                                 compact_every)
+    return start_latest_versions(source, table, checkpoint_dir, trigger, compact_every)
 
 
 def read_current_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,7 +119,7 @@ def start_customer_merge(spark: SparkSession, raw_dir: str, deliveries_dir: str,
     """Collect the newest delivered version of each customer as raw customer files land."""
     table = customer_deliveries_table(spark, deliveries_dir)
     source = raw_stream(spark, raw_dir, "customers", max_files_per_trigger)
-    return start_latest_versions(spark, source, table, checkpoint_dir, "merge_customers", trigger, compact_every)
+    return start_latest_versions(source, table, checkpoint_dir, trigger, compact_every)
 
 
 def merged_customers(spark: SparkSession, target: DataFrame, deliveries_dir: str) -> DataFrame:
