@@ -34,9 +34,8 @@ class LatestVersionTable:
         self.key = key
         self.schema = schema
 
-    def _batches(self, kind: str) -> DataFrame:
-        return (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
-                .parquet(f"{self.path}/{kind}/batch=*"))
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/batch={batch_id:012d}"
 
     def _committed(self, kind: str) -> list[int]:
         # Batch folders are committed when their _SUCCESS marker exists.
@@ -49,30 +48,27 @@ class LatestVersionTable:
     def append_changes(self, rows: DataFrame, batch_id: int, order=(LOADED_AT, FILE_COL)) -> None:
         latest = versions.latest_per_key(rows, self.key, order, output=[f.name for f in self.schema.fields])
         nulls = rows.where(F.col(self.key).isNull()).select(*[f.name for f in self.schema.fields])
-        latest.unionByName(nulls).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:012d}")
+        latest.unionByName(nulls).write.mode("overwrite").parquet(self._folder("changes", batch_id))
 
     def read(self, order=(LOADED_AT, FILE_COL)) -> DataFrame:
-        """The current rows: latest per key over the base and later changes."""
+        """The current rows: latest per key over the last base and the committed changes after it.
+
+        Only folders whose write committed are read, so a batch that failed
+        half-way (and will be replayed into the same folder) is never seen.
+        """
         bases = self._committed("base")
-        changes = self._committed("changes")
         since = bases[-1] if bases else -1
-        parts = []
-        if bases:
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/base/batch={since:012d}"))
-        newer = [b for b in changes if b > since]
-        if newer:
-            parts.append(self._batches("changes").where(F.col("batch") > since).select(*self.schema.names))
-        if not parts:
+        folders = ([self._folder("base", since)] if bases else []) + [
+            self._folder("changes", b) for b in self._committed("changes") if b > since]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
         names = self.schema.names
         keyed = versions.latest_per_key(rows, self.key, order, output=names)
         return keyed.unionByName(rows.where(F.col(self.key).isNull()).select(*names))
 
     def compact(self, batch_id: int) -> None:
-        self.read().write.mode("overwrite").parquet(f"{self.path}/base/batch={batch_id:012d}")
+        self.read().write.mode("overwrite").parquet(self._folder("base", batch_id))
 
 
 def start_latest_versions(source: DataFrame, table: LatestVersionTable, checkpoint_dir: str,
