@@ -67,6 +67,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/bankflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write committed (they hold a ``_SUCCESS`` marker), sorted.
+
+    Loads and micro-batches each write their own folder; a folder without the
+    marker is a write that failed half-way and will be replayed, so readers
+    skip it.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    statuses = glob.getFileSystem(conf).globStatus(glob) or []
+    return sorted(s.getPath().getParent().toString() for s in statuses)
+
+
 def table_location(spark: SparkSession, qualified_name: str) -> str:
     """Storage location of a catalog table, e.g. ``staging_schema.customers``."""
     rows = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}")

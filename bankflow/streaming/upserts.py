@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankflow.operators import merge, versions
 from bankflow.schemas import CUSTOMERS, FILE_COL, LOADED_AT, TRANSACTIONS, columns, raw_schema
+from bankflow.sources.tables import committed_folders
 from bankflow.streaming import FILES_PER_TRIGGER
 from bankflow.streaming.promote import raw_stream
 
@@ -38,12 +39,8 @@ class LatestVersionTable:
         return f"{self.path}/{kind}/batch={batch_id:012d}"
 
     def _committed(self, kind: str) -> list[int]:
-        # Batch folders are committed when their _SUCCESS marker exists.
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/batch=*/_SUCCESS")
-        statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-        return sorted(int(s.getPath().getParent().getName().split("=", 1)[1]) for s in statuses)
+        folders = committed_folders(self.spark, f"{self.path}/{kind}/batch=*")
+        return sorted(int(f.rstrip("/").rsplit("=", 1)[1]) for f in folders)
 
     def append_changes(self, rows: DataFrame, batch_id: int, order=(LOADED_AT, FILE_COL)) -> None:
         latest = versions.latest_per_key(rows, self.key, order, output=[f.name for f in self.schema.fields])
