@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.operators import joins, profile, scoring, versions
+from bankflow.operators import joins, profile, risk, scoring, versions
 from bankflow.schemas import LOADED_AT, TRANSACTIONS, columns
 from bankflow.sources.layout import CLUSTER_KEYS
 from bankflow.sources.tables import TableStore, new_work_dir, read_table
@@ -153,8 +153,6 @@ def flag_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer transaction risk figures and watchlist name hits."""
-    from bankflow.operators import risk
-
     return risk.customer_risk_profile(read_table(spark, data_dir, "raw_transactions"),
                                       read_table(spark, data_dir, "raw_customers"),
                                       read_table(spark, data_dir, "raw_watchlists"))
