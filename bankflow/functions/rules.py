@@ -77,8 +77,12 @@ def clean_last_name(name: Column | str) -> Column:
 
 
 def normalise_name(name: Column | str) -> Column:
-    """Lower-case (Unicode), trim, and collapse runs of white space to one space."""
-    return F.trim(F.regexp_replace(F.lower(_col(name)), r"\s+", " "))
+    """Lower-case (Unicode), trim, and collapse runs of white space to one space.
+
+    White space is meant in the Unicode sense (tabs, no-break and ideographic
+    spaces included); accents are kept.
+    """
+    return F.trim(F.regexp_replace(F.lower(_col(name)), r"(?U)\s+", " "))
 
 
 def role_key(role: str | Column) -> str | Column:

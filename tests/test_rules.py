@@ -133,3 +133,11 @@ def test_repeat_rows_spreads_large_counts(spark, monkeypatch):
     out = changes.repeat_rows(df, "n")
     assert out.columns == ["k"]
     assert Counter(r.k for r in out.collect()) == {"a": 3, "c": 7, "d": 8, "e": 50}
+
+
+def test_name_normalisation(spark):
+    from bankflow.functions import normalise_name
+
+    # Made-up names with tabs, no-break and ideographic spaces.
+    names = ["  Quinn Le  Roux ", "QUINN\tle roux", "Zoë　Nuñez", None]
+    assert _one(spark, normalise_name("n"), "n string", names) == ["quinn le roux", "quinn le roux", "zoë nuñez", None]
