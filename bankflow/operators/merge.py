@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str],
+                 validate: bool = True) -> DataFrame:
     """``MERGE INTO target USING source ON key WHEN MATCHED UPDATE WHEN NOT MATCHED INSERT``.
 
     ``source`` must hold each non-NULL key at most once.  A target row whose
@@ -22,7 +23,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequen
     execution can split when one key holds many target rows; inserts are a
     left anti join of the source to the target's distinct keys.  The result is
     a new table.
+
+    With ``validate`` (the default) a source holding a non-NULL key twice raises
+    ``ValueError`` before anything is merged; callers whose source is unique by
+    construction can skip that extra pass.
     """
+    if validate:
+        assert_unique_keys(source, key)
     cols = list(columns)
     others = [c for c in cols if c != key]
     s = source.select(F.col(key).alias("_src_key"), *[F.col(c).alias(f"_src_{c}") for c in others],

@@ -77,9 +77,13 @@ def mask_customers(df: DataFrame, role: str) -> DataFrame:
     return apply_mask(df, MASK_POLICIES["customers"], role)
 
 
-def mask_transactions(df: DataFrame, role: str) -> DataFrame:
-    """``amount`` becomes NULL for customer_service and marketing."""
-    return apply_mask(df, MASK_POLICIES["transactions"], role)
+def mask_transactions(df: DataFrame, role: str, roles: tuple[str, ...] | None = None) -> DataFrame:
+    """``amount`` becomes NULL for ``roles`` (by default customer_service and marketing,
+    the roles that may not see account balances)."""
+    policy = MASK_POLICIES["transactions"]
+    if roles is not None:
+        policy = MaskPolicy(policy.table, policy.columns, tuple(roles), policy.replacement)
+    return apply_mask(df, policy, role)
 
 
 def allowed_keys(mapping: DataFrame, role: str) -> DataFrame:

@@ -111,7 +111,7 @@ def merge_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "merge_upsert_customers"))
     target = read_table(spark, data_dir, "staged_customers").select(*merged_columns)
     source = newest_deliveries(read_table(spark, data_dir, "raw_customers")).select(*merged_columns)
-    merged = merge.merge_upsert(target, source, "customer_id", merged_columns)
+    merged = merge.merge_upsert(target, source, "customer_id", merged_columns, validate=False)
     return store.publish(merged, "staging", "customers")
 
 

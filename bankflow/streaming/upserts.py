@@ -123,4 +123,5 @@ def merged_customers(spark: SparkSession, target: DataFrame, deliveries_dir: str
     """
     merged_columns = columns(CUSTOMERS) + [FILE_COL]
     source = customer_deliveries_table(spark, deliveries_dir).read().select(*merged_columns)
-    return merge.merge_upsert(target.select(*merged_columns), source, "customer_id", merged_columns)
+    return merge.merge_upsert(target.select(*merged_columns), source, "customer_id", merged_columns,
+                              validate=False)

@@ -81,6 +81,10 @@ def test_numeric_masks_keep_types(spark):
     assert masked.schema == df.schema
     assert tuple(masked.collect()[0]) == ("a", None, None)
     assert tuple(policies.mask_credits(df, "sales_team").collect()[0]) == ("a", 700, 10.0)
+    tx = spark.createDataFrame([("t", 9.0)], "transaction_id string, amount double")
+    assert policies.mask_transactions(tx, "Customer_Service").collect()[0].amount is None
+    assert policies.mask_transactions(tx, "auditor", roles=("auditor",)).collect()[0].amount is None
+    assert policies.mask_transactions(tx, "marketing", roles=("auditor",)).collect()[0].amount == 9.0
     bal = spark.createDataFrame([("a", 5.0)], "account_id string, current_balance double")
     assert policies.mask_accounts(bal, "marketing").collect()[0].current_balance is None
     assert policies.mask_accounts(bal, "marketing_team").collect()[0].current_balance == 5.0
@@ -108,9 +112,11 @@ def test_merge_upsert(spark):
     got = sorted((tuple(r) for r in merge.merge_upsert(target, source, "k", cols).collect()), key=str)
     assert got == sorted([("a", None, "new"), ("a", None, "new"), ("b", "3", "z"), (None, "4", "n"),
                           ("c", "5", "c"), (None, "6", "m")], key=str)
-    dup = spark.createDataFrame([("a", "1", "x"), ("a", "2", "y")], "k string, v string, w string")
+    dup = spark.createDataFrame([("a", "1", "x"), ("a", "2", "y"), (None, "3", "z"), (None, "4", "z")],
+                                "k string, v string, w string")
     with pytest.raises(ValueError):
-        merge.assert_unique_keys(dup, "k")
+        merge.merge_upsert(target, dup, "k", cols)
+    merge.assert_unique_keys(dup.where("k IS NULL"), "k")
 
 
 def test_country_fallback(spark):
