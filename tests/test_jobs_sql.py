@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from bankflow.plans import customers, feeds, governance, scoring
+from bankflow.plans import customers, feeds, governance, layout, scoring, staging
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -27,11 +27,11 @@ CASES = [
     (customers.cleansed_customers_accounts, customers.CLEANSED_CUSTOMERS_ACCOUNTS_SQL),
     (customers.orphan_accounts, customers.ORPHAN_ACCOUNTS_SQL),
     (customers.shared_customers_view, customers.SHARED_CUSTOMERS_SQL),
-    (customers.pending_customer_changes, customers.PENDING_CUSTOMERS_SQL),
-    (customers.append_pending_customers, customers.APPEND_PENDING_CUSTOMERS_SQL),
-    (customers.join_changes_literal, customers.JOIN_CHANGES_LITERAL_SQL),
-    (customers.promotion_history, customers.PROMOTION_HISTORY_SQL),
-    (customers.scan_layer_table, customers.SCAN_RAW_ACCOUNTS_SQL),
+    (staging.pending_customer_changes, staging.PENDING_CUSTOMERS_SQL),
+    (staging.append_pending_customers, staging.APPEND_PENDING_CUSTOMERS_SQL),
+    (staging.join_changes_literal, staging.JOIN_CHANGES_LITERAL_SQL),
+    (staging.promotion_history, staging.PROMOTION_HISTORY_SQL),
+    (staging.scan_layer_table, staging.SCAN_RAW_ACCOUNTS_SQL),
     (governance.mask_credits, governance.MASKED_CREDITS_SQL),
     (governance.mask_accounts, governance.MASKED_ACCOUNTS_SQL),
     (governance.mask_customers, governance.MASKED_CUSTOMERS_SQL),
@@ -43,14 +43,14 @@ CASES = [
     (governance.seed_role_mapping, governance.SEEDED_ROLE_MAPPING_SQL),
     (feeds.export_feeds_csv, feeds.EXPORTED_TRANSACTIONS_SQL),
     (scoring.customer_risk_profile, scoring.CUSTOMER_RISK_PROFILE_SQL),
-    (customers.customer_table_changes, customers.CUSTOMER_TABLE_CHANGES_SQL),
+    (staging.customer_table_changes, staging.CUSTOMER_TABLE_CHANGES_SQL),
     (feeds.feed_freshness, feeds.FEED_FRESHNESS_SQL),
-    (customers.staged_key_conflicts, customers.STAGED_KEY_CONFLICTS_SQL),
-    (customers.legacy_staged_customers, customers.LEGACY_STAGED_CUSTOMERS_SQL),
+    (staging.staged_key_conflicts, staging.STAGED_KEY_CONFLICTS_SQL),
+    (staging.legacy_staged_customers, staging.LEGACY_STAGED_CUSTOMERS_SQL),
     (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
-    (customers.truncate_staging, customers.TRUNCATED_STAGING_SQL),
-    (customers.cluster_transactions, customers.CLUSTERED_SQL["transactions"]),
-    (customers.cluster_accounts, customers.CLUSTERED_SQL["accounts"]),
+    (staging.truncate_staging, staging.TRUNCATED_STAGING_SQL),
+    (layout.cluster_transactions, layout.CLUSTERED_SQL["transactions"]),
+    (layout.cluster_accounts, layout.CLUSTERED_SQL["accounts"]),
 ]
 
 _connections = {}
@@ -70,6 +70,6 @@ def test_job_matches_sql(spark, scale, job, sql):
 
 
 def test_promotion_history_is_in_time_order(spark, sf001):
-    rows = customers.promotion_history(spark, sf001).collect()
+    rows = staging.promotion_history(spark, sf001).collect()
     times = [r["_promoted_at"] for r in rows]
     assert times == sorted(times)

@@ -5,15 +5,15 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 
-from bankflow.plans import customers
+from bankflow.plans import layout, staging
 from bankflow.sources.tables import read_table, table_location
 
 CLUSTER_JOBS = {
-    "transactions": (customers.cluster_transactions, "customer_id"),
-    "customers": (customers.cluster_customers, "income_bracket"),
-    "accounts": (customers.cluster_accounts, "account_status"),
-    "credits": (customers.cluster_credits, "credit_score"),
-    "watchlists": (customers.cluster_watchlists, "risk_category"),
+    "transactions": (layout.cluster_transactions, "customer_id"),
+    "customers": (layout.cluster_customers, "income_bracket"),
+    "accounts": (layout.cluster_accounts, "account_status"),
+    "credits": (layout.cluster_credits, "credit_score"),
+    "watchlists": (layout.cluster_watchlists, "risk_category"),
 }
 
 
@@ -43,6 +43,6 @@ def test_cluster_jobs_keep_rows_and_narrow_files(spark, sf001, feed):
 
 
 def test_truncate_staging_keeps_schema(spark, sf001):
-    emptied = customers.truncate_staging(spark, sf001)
+    emptied = staging.truncate_staging(spark, sf001)
     assert emptied.count() == 0
     assert emptied.schema == read_table(spark, sf001, "staged_customers").schema

@@ -3,7 +3,7 @@
 import pytest
 
 from bankflow.operators import merge
-from bankflow.plans import customers, feeds, governance, scoring
+from bankflow.plans import customers, feeds, governance, scoring, staging
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "MapInArrow")
@@ -12,8 +12,8 @@ JOBS = [scoring.score_transactions, scoring.score_transactions_rounded, scoring.
         scoring.duplicate_transactions, scoring.current_transactions, scoring.enrich_transactions_country,
         scoring.customer_risk_profile, customers.preview_dob, customers.preview_names,
         customers.cleanse_customers, customers.latest_customer_snapshot, customers.bank_sql_functions,
-        customers.cleansed_customers_accounts, customers.orphan_accounts, customers.pending_customer_changes,
-        customers.join_changes_literal, customers.customer_table_changes, customers.promotion_history,
+        customers.cleansed_customers_accounts, customers.orphan_accounts, staging.pending_customer_changes,
+        staging.join_changes_literal, staging.customer_table_changes, staging.promotion_history,
         customers.watchlist_name_screening, governance.mask_credits, governance.mask_customers,
         governance.governed_customers, governance.governed_customers_accounts,
         governance.governed_scored_transactions, feeds.feed_freshness]

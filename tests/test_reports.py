@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from bankflow.plans import customers, scoring
+from bankflow.plans import customers, scoring, staging
 from tests.compare import norm
 from tests.conftest import data_root
 
@@ -32,7 +32,7 @@ def test_customer_table_changes(spark, scale):
     ins = {r[0] for (r, a) in expected if a == "INSERT" and r[0] is not None}
     dels = {r[0] for (r, a) in expected if a == "DELETE" and r[0] is not None}
     want = Counter({tuple(norm(x) for x in r) + (a, r[0] in ins and r[0] in dels): n for (r, a), n in expected.items()})
-    got = Counter(tuple(norm(x) for x in r) for r in customers.customer_table_changes(spark, folder).collect())
+    got = Counter(tuple(norm(x) for x in r) for r in staging.customer_table_changes(spark, folder).collect())
     assert got == want
 
 
