@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.functions.sql import register_bank_functions
-from bankflow.operators import cleansing, joins, merge, screening, versions
+from bankflow.operators import cleansing, joins, merge, policies, screening, versions
 from bankflow.plans import REPORT_DATE
 from bankflow.schemas import CUSTOMERS, FILE_COL, columns
 from bankflow.sources.layout import CLUSTER_KEYS
@@ -206,10 +206,18 @@ WHERE NOT EXISTS (SELECT 1 FROM raw_customers c WHERE c.customer_id = a.customer
 """
 
 
-def shared_customers_view(spark: SparkSession, data_dir: str, view: str = "shared_customers") -> DataFrame:
-    """All 13 customer columns behind a named view for other consumers."""
+def shared_customers_view(spark: SparkSession, data_dir: str, view: str = "shared_customers",
+                          role: str | None = None) -> DataFrame:
+    """All 13 customer columns behind a named view for other consumers.
+
+    The view itself hides nothing.  Read with a ``role``, the policies bound
+    to customers apply: the role's row filter and column masks.
+    """
     read_table(spark, data_dir, "raw_customers").select(*CUSTOMER_COLUMNS).createOrReplaceTempView(view)
-    return spark.table(view)
+    shared = spark.table(view)
+    if role is None:
+        return shared
+    return policies.governed_view(spark, shared, "customers", read_table(spark, data_dir, "role_mapping"), role)
 
 
 SHARED_CUSTOMERS_SQL = f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM raw_customers"

@@ -147,3 +147,13 @@ def test_name_normalisation(spark):
     # Made-up names with tabs, no-break and ideographic spaces.
     names = ["  Quinn Le  Roux ", "QUINN\tle roux", "Zoë　Nuñez", None]
     assert _one(spark, normalise_name("n"), "n string", names) == ["quinn le roux", "quinn le roux", "zoë nuñez", None]
+
+
+def test_shared_view_applies_policies_under_a_role(spark, sf001):
+    from bankflow.plans import customers, governance
+
+    plain = customers.shared_customers_view(spark, sf001)
+    assert plain.count() == spark.read.parquet(f"{sf001}/raw_customers.parquet").count()
+    as_sales = customers.shared_customers_view(spark, sf001, role="sales_team")
+    governed = governance.governed_customers(spark, sf001, role="sales_team")
+    assert as_sales.exceptAll(governed).count() == 0 and governed.exceptAll(as_sales).count() == 0
