@@ -66,3 +66,14 @@ def test_flag_model_beats_the_bar_on_held_out_rows(spark, sf001, tmp_path):
     model = fraud_model.PipelineModel.load(str(tmp_path / "model"))
     scored = model.transform(fraud_model.features(labelled)).withColumn("label", F.col("is_flagged").cast("double"))
     assert BinaryClassificationEvaluator().evaluate(scored) >= 0.70
+
+
+def test_flag_model_is_reproducible(spark, tmp_path):
+    import os
+
+    from tests.conftest import data_root
+
+    tx = read_table(spark, os.path.join(data_root(), "sf0.001"), "raw_transactions")
+    first = fraud_model.train_and_score(tx, str(tmp_path / "a"), seed=5).orderBy("transaction_id", "flag_score")
+    second = fraud_model.train_and_score(tx, str(tmp_path / "b"), seed=5).orderBy("transaction_id", "flag_score")
+    assert first.collect() == second.collect()
