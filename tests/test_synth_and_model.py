@@ -77,3 +77,20 @@ def test_flag_model_is_reproducible(spark, tmp_path):
     first = fraud_model.train_and_score(tx, str(tmp_path / "a"), seed=5).orderBy("transaction_id", "flag_score")
     second = fraud_model.train_and_score(tx, str(tmp_path / "b"), seed=5).orderBy("transaction_id", "flag_score")
     assert first.collect() == second.collect()
+
+
+def test_generated_dataset_lands_consistent_feeds(spark):
+    import os
+
+    from bankflow.plans import synthetic
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    report = {r.feed: r for r in synthetic.generate_bank_dataset(spark, folder).collect()}
+    assert set(report) == {"transactions", "customers", "accounts", "credits", "watchlists"}
+    assert all(r.orphan_rows == 0 for r in report.values())
+    for feed in ("transactions", "customers", "watchlists"):
+        assert report[feed].rows == read_table(spark, folder, f"raw_{feed}").count()
+        assert report[feed].distinct_keys == report[feed].rows
+    assert report["credits"].rows == report["customers"].rows
+    assert report["customers"].rows <= report["accounts"].rows <= 3 * report["customers"].rows
