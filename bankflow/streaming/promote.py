@@ -54,6 +54,18 @@ def promote(spark: SparkSession, feed: str, raw_dir: str, staging_dir: str, chec
     start_promotion(spark, feed, raw_dir, staging_dir, checkpoint_dir, {"availableNow": True}).awaitTermination()
 
 
+def promote_feeds(spark: SparkSession, folders: dict[str, tuple[str, str, str]]) -> None:
+    """Promote everything pending for several feeds at once, then stop.
+
+    ``folders`` maps each feed to its (raw, staging, checkpoint) folders; each
+    feed keeps its own progress, and the streams run concurrently.
+    """
+    queries = [start_promotion(spark, feed, raw, staging, checkpoint, {"availableNow": True})
+               for feed, (raw, staging, checkpoint) in folders.items()]
+    for query in queries:
+        query.awaitTermination()
+
+
 def promote_continuously(spark: SparkSession, feed: str, raw_dir: str, staging_dir: str,
                               checkpoint_dir: str, every: str = PROMOTION_INTERVAL) -> StreamingQuery:
     """Promote on a processing-time schedule; ticks with nothing pending do no work."""

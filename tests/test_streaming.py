@@ -101,3 +101,18 @@ def test_scheduled_promotion_skips_idle_ticks(spark, tmp_path):
     staged = promote.read_staging(spark, staging, "transactions")
     assert staged.count() == 5
     assert staged.select(F.countDistinct("_promoted_at")).collect()[0][0] == 1
+
+
+def test_feeds_promote_independently(spark, tmp_path):
+    schema = raw_schema("watchlists")
+    folders = {feed: (str(tmp_path / "raw" / feed), str(tmp_path / "staging" / feed), str(tmp_path / "ck" / feed))
+               for feed in ("transactions", "watchlists")}
+    _deliver(spark, folders["transactions"][0], _tx_rows(0, 6, dt.datetime(2025, 1, 2), "f1"), 1)
+    # Made-up watchlist entries for the test.
+    entries = [("e1", "A, B and C", "Individual", "High", dt.date(2024, 1, 1), None, "w1", dt.datetime(2025, 1, 2))]
+    spark.createDataFrame(entries, schema).write.parquet(f"{folders['watchlists'][0]}/load=1")
+    promote.promote_feeds(spark, folders)
+    _deliver(spark, folders["transactions"][0], _tx_rows(6, 4, dt.datetime(2025, 1, 3), "f2"), 2)
+    promote.promote_feeds(spark, folders)
+    assert promote.read_staging(spark, folders["transactions"][1], "transactions").count() == 10
+    assert promote.read_staging(spark, folders["watchlists"][1], "watchlists").count() == 1
