@@ -52,9 +52,10 @@ def cleansed_customers_accounts(customers: DataFrame, accounts: DataFrame,
 def orphan_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Accounts whose ``customer_id`` is NULL or carried by no customer row.
 
-    A left anti join: NULL keys never match, so their rows are kept.
+    A left anti join: NULL keys never match, so their rows are kept.  The
+    customer side is reduced to distinct ids on the map side first.
     """
-    keys = customers.select("customer_id")
+    keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (accounts.join(keys, "customer_id", "left_anti")
             .select("account_id", "customer_id", "account_type", "account_status", "open_date",
                     "current_balance", "currency", "credit_limit", "_file"))

@@ -87,10 +87,13 @@ def mask_transactions(df: DataFrame, role: str, roles: tuple[str, ...] | None =
 
 
 def allowed_keys(mapping: DataFrame, role: str) -> DataFrame:
-    """Customer ids the mapping pairs with ``role``."""
+    """Distinct customer ids the mapping pairs with ``role``.
+
+    Repeated pairs collapse on the map side before any shuffle.
+    """
     return (mapping.where(role_key(F.col("role_name")) == F.lit(role_key(role)))
             .where(F.col("customer_id").isNotNull())
-            .select("customer_id"))
+            .select("customer_id").distinct())
 
 
 def filter_rows(df: DataFrame, mapping: DataFrame, role: str, key: str = "customer_id") -> DataFrame:

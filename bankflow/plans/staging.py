@@ -32,7 +32,7 @@ FROM staged_customers GROUP BY customer_id HAVING count(*) > 1
 def legacy_staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged customer rows whose id no raw delivery carries (for example, migrated records)."""
     staged = read_table(spark, data_dir, "staged_customers")
-    raw_keys = read_table(spark, data_dir, "raw_customers").select("customer_id")
+    raw_keys = read_table(spark, data_dir, "raw_customers").select("customer_id").distinct()
     return staged.join(raw_keys, "customer_id", "left_anti").select(*staged.columns)
 
 
