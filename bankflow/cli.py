@@ -37,6 +37,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """List the jobs, or run one and print or write its result."""
     parser = argparse.ArgumentParser(prog="bankflow", description="Run a bankflow job.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -26,6 +26,7 @@ def held_out(df: DataFrame) -> DataFrame:
 
 
 def training_rows(df: DataFrame) -> DataFrame:
+    """Rows that may be trained on: every row not held out."""
     return df.where(~F.col("transaction_id").rlike("[01]$") | F.col("transaction_id").isNull())
 
 
@@ -52,6 +53,7 @@ def features(tx: DataFrame) -> DataFrame:
 
 
 def pipeline(seed: int = 42) -> Pipeline:
+    """Index the text features, assemble one vector, and fit gradient-boosted trees."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")

@@ -45,6 +45,7 @@ ROW_POLICIES: dict[str, str] = {"customers": "customer_id"}
 
 
 def applies(policy: MaskPolicy, role: str) -> bool:
+    """Whether ``policy`` masks its columns for ``role``."""
     return role_key(role) in {role_key(r) for r in policy.roles}
 
 
@@ -123,6 +124,7 @@ def governed(df: DataFrame, table: str, mapping: DataFrame, role: str) -> DataFr
 
 
 def view_name(table: str, role: str) -> str:
+    """Name of the governed view of ``table`` for ``role``, e.g. ``governed_customers_sales_team``."""
     safe = "".join(ch if ch.isalnum() else "_" for ch in role_key(role)) or "none"
     return f"governed_{table}_{safe}"
 

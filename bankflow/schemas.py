@@ -81,14 +81,17 @@ PROMOTED_AT = "_promoted_at"
 
 
 def columns(schema: T.StructType) -> list[str]:
+    """Column names of ``schema`` in order."""
     return [f.name for f in schema.fields]
 
 
 def raw_schema(feed: str) -> T.StructType:
+    """A raw table: the feed's columns, then ``_file`` and ``_loaded_at``."""
     return T.StructType(FEED_SCHEMAS[feed].fields + [
         T.StructField(FILE_COL, S, True), T.StructField(LOADED_AT, T.TimestampNTZType(), True)])
 
 
 def staged_schema(feed: str) -> T.StructType:
+    """A staging table: the feed's columns, then ``_file`` and ``_promoted_at``."""
     return T.StructType(FEED_SCHEMAS[feed].fields + [
         T.StructField(FILE_COL, S, True), T.StructField(PROMOTED_AT, T.TimestampNTZType(), True)])

@@ -43,6 +43,7 @@ class LatestVersionTable:
         return sorted(int(f.rstrip("/").rsplit("=", 1)[1]) for f in folders)
 
     def append_changes(self, rows: DataFrame, batch_id: int, order=(LOADED_AT, FILE_COL)) -> None:
+        """Append the latest version per key among ``rows`` as change batch ``batch_id``."""
         latest = versions.latest_per_key(rows, self.key, order, output=[f.name for f in self.schema.fields])
         nulls = rows.where(F.col(self.key).isNull()).select(*[f.name for f in self.schema.fields])
         latest.unionByName(nulls).write.mode("overwrite").parquet(self._folder("changes", batch_id))
@@ -65,6 +66,7 @@ class LatestVersionTable:
         return keyed.unionByName(rows.where(F.col(self.key).isNull()).select(*names))
 
     def compact(self, batch_id: int) -> None:
+        """Write the current rows as a new base, so later reads skip the older changes."""
         self.read().write.mode("overwrite").parquet(self._folder("base", batch_id))
 
 
@@ -85,6 +87,7 @@ def start_latest_versions(source: DataFrame, table: LatestVersionTable, checkpoi
 
 
 def current_transactions_table(spark: SparkSession, path: str) -> LatestVersionTable:
+    """The latest version of each transaction id, kept under ``path``."""
     return LatestVersionTable(spark, path, "transaction_id", raw_schema("transactions"))
 
 
@@ -103,6 +106,7 @@ def read_current_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def customer_deliveries_table(spark: SparkSession, path: str) -> LatestVersionTable:
+    """The newest delivered version of each customer id, kept under ``path``."""
     return LatestVersionTable(spark, path, "customer_id", raw_schema("customers"))
 
 
