@@ -51,6 +51,9 @@ CASES = [
     (staging.truncate_staging, staging.TRUNCATED_STAGING_SQL),
     (layout.cluster_transactions, layout.CLUSTERED_SQL["transactions"]),
     (layout.cluster_accounts, layout.CLUSTERED_SQL["accounts"]),
+    (layout.cluster_customers, layout.CLUSTERED_SQL["customers"]),
+    (layout.cluster_credits, layout.CLUSTERED_SQL["credits"]),
+    (layout.cluster_watchlists, layout.CLUSTERED_SQL["watchlists"]),
 ]
 
 _connections = {}
