@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import mixing, token_counts, wavelet
+from bankflow.llm import mixing, packing, page_text, token_counts, wavelet
 from bankflow.sources.tables import new_work_dir, read_table
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
@@ -36,3 +36,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"),
                                weights=(3, 1, 2), share=1.5, max_epochs=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repetitions")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens: where each piece lies, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(STORE_TOKENIZER), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_articles(read_table(spark, data_dir, "pages"))
