@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import mixing, packing, page_text, token_counts, wavelet
+from bankflow.llm import language, mixing, neighbours, packing, page_text, token_counts, toxicity, wavelet
 from bankflow.sources.tables import new_work_dir, read_table
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
@@ -48,3 +48,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_articles(read_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.fit_languages(docs.where(~held_out))
+    return (language.identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+            .select("doc_id", "held_out", "lang_pred", "score", "rejected"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return (toxicity.score_toxicity(docs.withColumn("held_out", held_out), model)
+            .select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                    (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))

@@ -7,7 +7,7 @@ byte, where a Python loop over words would cost a few hundred.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,19 +64,33 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     A-Z count as a-z.  The second array has one entry more than there are
     rows, so row ``i`` has the words ``bounds[i]:bounds[i + 1]``.
     """
+    (hashes,), bounds = term_hashes(data, offsets, _SPACE, (0,))
+    return hashes, bounds
+
+
+def term_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray,
+                prefixes: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the beginnings of every word, one array for each number of bytes in ``prefixes``.
+
+    0 stands for the whole word.  ``separators`` says of each byte value whether
+    it lies between words.  Bounds are those of :func:`word_hashes`.
+    """
+    none = [np.empty(0, np.uint64) for _ in prefixes], np.zeros(len(offsets), np.int64)
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+        return none
+    inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return none
     data, inside = data[starts[0]:], inside[starts[0]:]
     lengths = np.diff(starts, append=starts[0] + len(data))
     place = np.arange(len(data)) - np.repeat(starts - starts[0], lengths)
     values = (_LOWER[data].astype(np.uint64) + np.uint64(1)) * inside
     values *= powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
+    found = [mix(np.add.reduceat(values * (place < size) if size else values, starts - starts[0]) + np.uint64(size))
+             for size in prefixes]
+    return found, np.searchsorted(starts, offsets)
