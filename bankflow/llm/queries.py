@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import language, mixing, neighbours, packing, page_text, token_counts, toxicity, wavelet
+from bankflow.llm import jaccard_join, language, mixing, neighbours, packing, page_text, token_counts, toxicity, wavelet
 from bankflow.sources.tables import new_work_dir, read_table
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
@@ -72,3 +72,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (toxicity.score_toxicity(docs.withColumn("held_out", held_out), model)
             .select("doc_id", "held_out", F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents of which 85 in 100 runs of four words agree."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
