@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.llm.components import connected_components
@@ -30,6 +30,7 @@ BAND_RATIO = 1.5
 SMALL_BUCKET = 8
 HELD_ROWS = 100_000
 SEEN_SETS = 1_000_000
+FILTER_BITS = 1 << 23
 RARE = 1e-4
 
 
@@ -210,6 +211,28 @@ def _candidates(signed: DataFrame) -> DataFrame:
             .mapInArrow(match, "left long, right long, bucket long"))
 
 
+def _among(keys: DataFrame) -> Callable[[str], Column]:
+    """A test that holds for all values of the 64-bit column ``key``, and for few others while they are not too many.
+
+    It looks values up in a bitmap of fixed size, one megabyte, so what Spark's
+    driver collects and tasks receive doesn't grow.
+    """
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    found = (keys.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in found:
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf("boolean")
+    def among(values: pa.Array) -> pa.Array:
+        at = values.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array(bits[at >> 3] >> (at & 7) & 1 == 1)
+
+    return among
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs of sets (left, right) that are similar, by comparing the texts of one document of each."""
     sizes = sets.select("node", "n_shingles", "row")
@@ -219,7 +242,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
              .select("left", "right", "left_row", "right_row"))
     sized = stored(sized, "similar-pairs")
     wanted = sized.select(F.explode(F.array("left_row", "right_row")).alias("row")).distinct()
-    texts = (docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(wanted, "row", "left_semi")
+    among = _among(wanted.withColumnRenamed("row", "key"))
+    texts = (docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").where(among("row"))
+             .join(wanted, "row", "left_semi")
              .dropDuplicates(["row"]))
     both = (sized.join(texts.toDF("left_row", "left_text"), "left_row")
             .join(texts.toDF("right_row", "right_text"), "right_row")
