@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 CACHED_WORDS = 1_000_000
+SHORT = 9
 
 # White space as the tokenizer's pattern has it: Unicode's White_Space property.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -38,8 +39,11 @@ class WordEncoder:
         pieces = [PIECE.findall(text) for text in texts]
         new = list({piece for found in pieces for piece in found} - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({piece for found in pieces for piece in found})
+            # Short words recur most.  If there are too many even of them, begin anew.
+            self.known = {piece: ids for piece, ids in self.known.items() if len(piece) <= SHORT}
+            if len(self.known) > CACHED_WORDS // 2:
+                self.known = {}
+            new = list({piece for found in pieces for piece in found} - self.known.keys())
         for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(encoded.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, found)) for found in pieces]
