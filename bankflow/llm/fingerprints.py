@@ -11,16 +11,19 @@ they are.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator, Mapping
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from bankflow.llm.words import blocks, mix, word_hashes
 
 LANES = 128
+BATCH_ROWS = 1000
 _VECTOR = np.dtype([("same", "<u8", 4), ("alike", "<i2", LANES)])
 
 
@@ -87,10 +90,30 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array(encoded(vectors(texts.fill_null("").to_pylist())), pa.string())
 
 
-@F.arrow_udf(DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Likeness of two fingerprint columns, from 0 to 1."""
-    return pa.array(likenesses(left.to_pylist(), right.to_pylist()), pa.float64())
+def with_fingerprints(docs: DataFrame, texts: Mapping[str, str], compared: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Replace text columns by their fingerprints, and compare these.
+
+    ``texts`` names the fingerprint column for each text column, and ``compared``
+    names a column for the likeness of two fingerprint columns.  Null texts
+    count as empty; other columns stay.  One pass in one Python process per
+    task does it all, so wide texts are held once.
+    """
+    kept = [field for field in docs.schema.fields if field.name not in texts]
+    schema = StructType([*kept, *[StructField(name, StringType()) for name in texts.values()],
+                         *[StructField(name, DoubleType()) for name in compared]])
+
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), BATCH_ROWS):
+                batch = whole.slice(at, BATCH_ROWS)
+                found = {name: encoded(vectors(batch.column(text).fill_null("").to_pylist()))
+                         for text, name in texts.items()}
+                columns = [batch.column(field.name) for field in kept]
+                columns += [pa.array(found[name], pa.string()) for name in texts.values()]
+                columns += [pa.array(likenesses(found[a], found[b])) for a, b in compared.values()]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return docs.mapInArrow(fingerprints, schema)
 
 
 @F.arrow_udf(StringType())
