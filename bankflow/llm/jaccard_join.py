@@ -44,6 +44,17 @@ class Band(NamedTuple):
     spare: int
 
 
+def _rarely_above(mean: float, limit: int) -> bool:
+    """Whether a Poisson variable exceeds ``limit`` with a probability of at most ``RARE``."""
+    if mean > 100:
+        return limit >= mean + 4 * math.sqrt(mean)
+    term = below = math.exp(-mean)
+    for i in range(1, limit + 1):
+        term *= mean / i
+        below += term
+    return 1 - below <= RARE
+
+
 def _plan(low: int, high: int, percent: int) -> Band:
     """The fewest signatures that find all similar pairs of a band.
 
@@ -63,8 +74,7 @@ def _plan(low: int, high: int, percent: int) -> Band:
                 continue
             each = low / segments
             empty = (segments - deletions) * math.exp(-each)
-            beyond = 1 - sum(math.exp(-empty) * empty ** i / math.factorial(min(i, 150)) for i in range(min(spare, 150) + 1))
-            if beyond <= RARE or segments == 1:
+            if segments == 1 or _rarely_above(empty, spare):
                 plans.append((segments + deletions * high / segments, Band(low, high, segments, deletions, spare)))
                 break
     return min(plans)[1] if plans else Band(low, high, most + 1, 0, 0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bankflow.llm.words import blocks, term_hashes
 
-SAMPLE_PER_CLASS = 5000
+SAMPLE_PER_CLASS = 4000
 MOST_TERMS = 500
 LEAST_DOCUMENTS = 3
 PREFIXES = (0, 4, 5, 6)
@@ -144,50 +144,52 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
             .mapInArrow(digests, "toxic int, terms array<long>, patterns array<boolean>").toArrow())
     toxic = rows.column("toxic").to_numpy().astype(bool)
-    owned = [np.asarray(x, np.int64).view(np.uint64) for x in rows.column("terms").to_pylist()]
+    found = rows.column("terms").combine_chunks()
+    owned = found.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    owner = np.repeat(np.arange(len(toxic)), np.diff(found.offsets.to_numpy()))
     shaped = np.array(rows.column("patterns").to_pylist(), float).reshape(-1, PATTERNS)
 
-    listed, _ = term_hashes(*_bytes(INSULTS), _SEPARATORS, (0,))
-    seen = [Counter(), Counter()]
-    for label, found in zip(toxic, owned):
-        seen[int(label)].update(found.tolist())
-    amounts = np.array([(~toxic).sum(), toxic.sum()])
-    if not amounts.all():
-        known = np.unique(listed[0])
-        return ToxicityModel(known, np.full(len(known), 4.0), np.zeros(PATTERNS), -2.0)
-    fair = [int(t) for t in listed[0] if seen[0][int(t)] <= seen[1][int(t)]]
-    known = np.unique(np.array([*telling_terms(toxic, owned, seen), *fair], np.uint64))
-    votes = np.zeros((len(owned), len(known) + PATTERNS), np.float32)
-    for i, found in enumerate(owned):
-        at = np.searchsorted(known, found)
-        at[at == len(known)] = 0
-        votes[i, at[known[at] == found]] = 1
+    listed = np.unique(term_hashes(*_bytes(INSULTS), _SEPARATORS, (0,))[0][0])
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(listed, np.full(len(listed), 4.0), np.zeros(PATTERNS), -2.0)
+    against = np.isin(owned, listed)
+    fair = [t for t in listed if 2 * toxic[owner[against & (owned == t)]].sum() >= (against & (owned == t)).sum()]
+    known = np.unique(np.array([*telling_terms(toxic, owned, owner), *fair], np.uint64))
+    votes = np.zeros((len(toxic), len(known) + PATTERNS), np.float32)
+    at = np.minimum(np.searchsorted(known, owned), len(known) - 1)
+    hit = known[at] == owned
+    votes[owner[hit], at[hit]] = 1
     votes[:, len(known):] = shaped
     posterior = label_model(votes, np.where(toxic, 0.9, 0.1))
     weights, bias = linear_classifier(votes, posterior)
     return ToxicityModel(known, weights[:len(known)], weights[len(known):], bias)
 
 
-def telling_terms(toxic: np.ndarray, owned: list[np.ndarray], seen: list[Counter]) -> list[int]:
+def telling_terms(toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> list[int]:
     """Terms that set toxic documents apart, each chosen for those that the terms before it don't cover.
 
+    ``owned`` holds every document's distinct terms and ``owner`` the document of each.
     A term must be rarer in other documents than chance allows, given how many
     terms there are, so a few coincidences in a small sample don't count.
     """
-    share, least = toxic.mean(), np.log(len(seen[1]) + 1) + 3
-    candidates = {}
-    for term, with_term in seen[1].items():
-        without = seen[0][term]
-        gain = with_term * np.log(with_term / (with_term + without) / share)
-        if without:
-            gain += without * np.log(without / (with_term + without) / (1 - share))
-        if with_term > 4 * share / (1 - share) * without and gain > least:
-            candidates[term] = gain / with_term
-    left = {i: [t for t in owned[i].tolist() if t in candidates] for i in np.flatnonzero(toxic)}
-    chosen = []
+    in_toxic = toxic[owner]
+    terms_seen, inside = np.unique(owned[in_toxic], return_counts=True)
+    others = owned[~in_toxic]
+    at = np.minimum(np.searchsorted(terms_seen, others), len(terms_seen) - 1)
+    outside = np.bincount(at[terms_seen[at] == others], minlength=len(terms_seen))
+    share, total = toxic.mean(), inside + outside
+    gain = inside * np.log(inside / total / share)
+    gain += outside * np.log(np.maximum(outside, 1) / total / (1 - share))
+    telling = (inside * (1 - share) > 4 * share * outside) & (gain > np.log(len(terms_seen) + 1) + 3)
+    worth = dict(zip(terms_seen[telling].tolist(), (gain / inside)[telling].tolist()))
+    use = in_toxic & np.isin(owned, terms_seen[telling])
+    left: dict[int, list[int]] = {}
+    for document, term in zip(owner[use].tolist(), owned[use].tolist()):
+        left.setdefault(document, []).append(term)
+    chosen: list[int] = []
     while len(chosen) < MOST_TERMS:
         covers = Counter(term for found in left.values() for term in found)
-        best = max(covers, key=lambda t: (covers[t] * candidates[t], t), default=None)
+        best = max(covers, key=lambda t: (covers[t] * worth[t], t), default=None)
         if best is None or covers[best] < LEAST_DOCUMENTS:
             break
         chosen.append(best)
