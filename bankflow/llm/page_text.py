@@ -36,6 +36,7 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising banner brea
     sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 ARTICLES = frozenset(["article", "main"])
 _WORD = re.compile("[a-z]+")
+_CUT_OFF = re.compile("<[!/?a-zA-Z]")
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -129,6 +130,8 @@ def main_text(html: str | None) -> str:
         return ""
     page = _Lines()
     page.feed(html)
+    if _CUT_OFF.match(page.rawdata):  # a comment or tag that never ends
+        page.rawdata = ""
     page.close()
     page.end_line()
     lines = page.lines
