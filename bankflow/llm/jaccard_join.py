@@ -309,7 +309,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     in_buckets = (found.where("right is null").select("bucket", F.col("left").alias("node"))
                   .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     split = in_buckets.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    apart = in_buckets.join(split.select("bucket"), "bucket")
+    apart = in_buckets.join(split.select("bucket"), "bucket").select("node", "bucket", "root").distinct()
     across = (apart.toDF("left", "bucket", "left_root").join(apart.toDF("right", "bucket", "right_root"), "bucket")
               .where("left < right and left_root != right_root").select("left", "right").distinct()
               .join(pairs, ["left", "right"], "left_anti"))
