@@ -126,6 +126,22 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of shingles falls on it, as four integers.
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((mix(shingles ^ np.uint64(5)) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether the sizes and sketches of a left and a right set allow them to be similar."""
+    differ = sum(F.bit_count(F.col("left_sketch")[i].bitwiseXOR(F.col("right_sketch")[i])) for i in range(4))
+    return ((F.least("left_size", "right_size") * 100 >= F.greatest("left_size", "right_size") * percent)
+            & (differ * (100 + percent) <= (F.col("left_size") + F.col("right_size")) * (100 - percent)))
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set in its own band of sizes and in those of larger sets that it may be similar to."""
     lows, bands = size_bands(percent)
@@ -148,10 +164,30 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             if band.deletions:
                 inside = segment < band.deletions
                 found.append(mix(sums[segment[inside]] - shingles[inside] + places[segment[inside]]))
+            parity = np.uint64(number & 1)
+            found = [*found[:-1 - bool(band.deletions)],
+                     *[marks & ~np.uint64(1) | parity for marks in found[-1 - bool(band.deletions):]]]
         number += 1
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def spared(size: int, parity: int, percent: int) -> int:
+    """How many signatures of a set are not needed to find its similar sets in one of its bands.
+
+    Signatures suffice for the largest sets of a band, which may differ most; a
+    smaller set shares more segments with those similar to it.  If it has no more
+    signatures in large buckets than this, it meets them in a small one too.
+    ``parity`` is the last bit of the band's number and of its signatures.
+    """
+    lows, bands = size_bands(percent)
+    number = bisect_right(lows, size) - 1
+    number += (number ^ parity) & 1
+    band = bands[number].plan()
+    most = (100 - percent) * 2 * band.high // (100 + percent)
+    differ = size * (100 - percent) * (100 + percent) // (percent * (100 + percent))
+    return (most - differ) // (2 if band.deletions else 1)
+
+
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(signature, node) of all sets; copies within a task are signed once."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,10 +281,10 @@ def _among(keys: DataFrame) -> Callable[[str], Column]:
 
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs of sets (left, right) that are similar, by comparing the texts of one document of each."""
-    sizes = sets.select("node", "n_shingles", "row")
-    sized = (pairs.join(sizes.toDF("left", "left_size", "left_row"), "left")
-             .join(sizes.toDF("right", "right_size", "right_row"), "right")
-             .where(F.least("left_size", "right_size") * 100 >= F.greatest("left_size", "right_size") * percent)
+    sizes = sets.select("node", "n_shingles", "sketch", "row")
+    sized = (pairs.join(sizes.toDF("left", "left_size", "left_sketch", "left_row"), "left")
+             .join(sizes.toDF("right", "right_size", "right_sketch", "right_row"), "right")
+             .where(may_be_similar(percent))
              .select("left", "right", "left_row", "right_row"))
     sized = stored(sized, "similar-pairs")
     wanted = sized.select(F.explode(F.array("left_row", "right_row")).alias("row")).distinct()
@@ -291,15 +327,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), words)]
-            size, node = zip(*found) if found else ((), ())
+            found = [(len(s), set_id(s) if len(s) else None, sketch(s)) for s in shingle_sets(batch.column("text"), words)]
+            size, node, bits = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(size, pa.int64()),
-                                              pa.array(node, pa.int64())], names=["doc_id", "row", "n_shingles", "node"])
+                                              pa.array(node, pa.int64()), pa.array(bits, pa.list_(pa.int64()))],
+                                             names=["doc_id", "row", "n_shingles", "node", "sketch"])
 
     members = stored(docs.withColumn("row", F.xxhash64("doc_id", "text")).mapInArrow(
-        describe, "doc_id long, row long, n_shingles long, node long"), "shingle-sets")
+        describe, "doc_id long, row long, n_shingles long, node long, sketch array<long>"), "shingle-sets")
     sets = (members.where("node is not null").groupBy("node")
-            .agg(F.min("n_shingles").alias("n_shingles"), F.min("row").alias("row")))
+            .agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"), F.min("row").alias("row")))
 
     found = stored(_candidates(_signed(docs, words, percent)), "candidates")
     pairs = found.where("right is not null").select("left", "right").distinct()
@@ -308,10 +345,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     in_buckets = (found.where("right is null").select("bucket", F.col("left").alias("node"))
                   .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+
+    @F.udf("int")
+    def unneeded(size: int, parity: int) -> int:
+        return spared(size, parity, percent)
+
+    parity = F.col("bucket").bitwiseAND(1)
+    in_large = in_buckets.groupBy("node", parity.alias("parity")).agg(F.count_distinct("bucket").alias("large"))
+    bound = (in_large.join(sets, "node").where(F.col("large") > unneeded("n_shingles", "parity"))
+             .select("node", "parity", "n_shingles", "sketch"))
+    in_buckets = in_buckets.withColumn("parity", parity).join(bound, ["node", "parity"])
     split = in_buckets.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    apart = in_buckets.join(split.select("bucket"), "bucket").select("node", "bucket", "root").distinct()
-    across = (apart.toDF("left", "bucket", "left_root").join(apart.toDF("right", "bucket", "right_root"), "bucket")
-              .where("left < right and left_root != right_root").select("left", "right").distinct()
+    apart = in_buckets.join(split.select("bucket"), "bucket").select("node", "bucket", "root", "n_shingles", "sketch")
+    across = (apart.toDF("left", "bucket", "left_root", "left_size", "left_sketch")
+              .join(apart.toDF("right", "bucket", "right_root", "right_size", "right_sketch"), "bucket")
+              .where("left < right and left_root != right_root").where(may_be_similar(percent))
+              .select("left", "right").distinct()
               .join(pairs, ["left", "right"], "left_anti"))
     more = stored(_similar(across, docs, sets, words, percent), "links")
     if not more.isEmpty():
