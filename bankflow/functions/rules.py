@@ -89,4 +89,4 @@ def role_key(role: str | Column) -> str | Column:
     """Canonical role name: letter case and leading or trailing spaces ignored."""
     if isinstance(role, Column):
         return F.lower(F.trim(role))
-    return role.strip().lower()
+    return role.strip(" ").lower()

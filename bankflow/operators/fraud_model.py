@@ -52,12 +52,17 @@ def features(tx: DataFrame) -> DataFrame:
     )
 
 
-def pipeline(seed: int = 42) -> Pipeline:
-    """Index the text features, assemble one vector, and fit gradient-boosted trees."""
+def pipeline(rows: DataFrame, seed: int = 42) -> Pipeline:
+    """Index the text features, assemble one vector, and fit gradient-boosted trees.
+
+    Trees need as many bins as the widest text feature of ``rows`` has values,
+    and one for values not seen.
+    """
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            handleInvalid="keep")
+                            handleInvalid="keep").fit(rows)
+    bins = max(32, *[len(labels) + 1 for labels in indexer.labelsArray])
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5, maxBins=32,
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5, maxBins=bins,
                         stepSize=0.3, seed=seed)
     return Pipeline(stages=[indexer, assembler, gbt])
 
@@ -65,7 +70,7 @@ def pipeline(seed: int = 42) -> Pipeline:
 def train(tx: DataFrame, seed: int = 42) -> PipelineModel:
     """Fit on labelled rows that are not held out."""
     rows = features(training_rows(tx.where(F.col(LABEL).isNotNull())))
-    return pipeline(seed).fit(rows.withColumn("label", F.col(LABEL).cast("double")))
+    return pipeline(rows, seed).fit(rows.withColumn("label", F.col(LABEL).cast("double")))
 
 
 def score(model: PipelineModel, tx: DataFrame) -> DataFrame:

@@ -16,10 +16,6 @@ CUSTOMER_ACCOUNT_COLUMNS = [
 ]
 ACCOUNT_SIDE_COLUMNS = ["account_id", "currency", "credit_limit", "account_type"]
 
-# Reference data larger than this many rows is joined with a shuffle rather
-# than broadcast to every executor.
-BROADCAST_MAX_ROWS = 100_000
-
 # Fallback for countries missing from the reference table: currency and
 # city list of the default country.
 DEFAULT_CURRENCY = "USD"
@@ -52,29 +48,24 @@ def cleansed_customers_accounts(customers: DataFrame, accounts: DataFrame,
 def orphan_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Accounts whose ``customer_id`` is NULL or carried by no customer row.
 
-    A left anti join: NULL keys never match, so their rows are kept.  The
-    customer side is reduced to distinct ids on the map side first.
+    A left anti join: NULL keys never match, so their rows are kept.  Both sides
+    go to the join as they are, which lets adaptive execution split a hot key.
     """
-    keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    keys = customers.select("customer_id").where(F.col("customer_id").isNotNull())
     return (accounts.join(keys, "customer_id", "left_anti")
             .select("account_id", "customer_id", "account_type", "account_status", "open_date",
                     "current_balance", "currency", "credit_limit", "_file"))
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def enrich_country(df: DataFrame, countries: DataFrame, country_col: str = "location_country") -> DataFrame:
     """Attach ``ref_currency`` and ``ref_cities`` by exact country name.
 
     Unknown and NULL countries get USD and the one-city list [San Francisco].
-    The country table is broadcast only after its row count is checked.
+    Spark broadcasts the country table if its size allows.
     """
     ref = countries.select(F.col("country").alias("_country"), F.col("currency").alias("_ref_currency"),
                            F.col("cities").alias("_ref_cities"), F.lit(True).alias("_known"))
-    joined = df.join(small_side(ref), F.col(country_col) == F.col("_country"), "left")
+    joined = df.join(ref, F.col(country_col) == F.col("_country"), "left")
     return (joined.withColumns({
         "ref_currency": F.when(F.col("_known"), F.col("_ref_currency")).otherwise(F.lit(DEFAULT_CURRENCY)),
         "ref_cities": F.when(F.col("_known"), F.col("_ref_cities"))

@@ -37,7 +37,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, columns: Sequen
     updated = (target.select(*cols).join(s, F.col(key) == F.col("_src_key"), "left")
                .select(F.col(key), *[F.when(F.col("_in_source"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
                                      for c in others]))
-    target_keys = target.where(F.col(key).isNotNull()).select(key).distinct()
+    target_keys = target.where(F.col(key).isNotNull()).select(key)
     inserted = source.select(*cols).join(target_keys, key, "left_anti").select(*cols)
     return updated.select(*cols).unionByName(inserted)
 

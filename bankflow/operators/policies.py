@@ -12,6 +12,8 @@ even read from storage.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +96,7 @@ def allowed_keys(mapping: DataFrame, role: str) -> DataFrame:
     """
     return (mapping.where(role_key(F.col("role_name")) == F.lit(role_key(role)))
             .where(F.col("customer_id").isNotNull())
-            .select("customer_id").distinct())
+            .select("customer_id"))
 
 
 def filter_rows(df: DataFrame, mapping: DataFrame, role: str, key: str = "customer_id") -> DataFrame:
@@ -124,9 +126,15 @@ def governed(df: DataFrame, table: str, mapping: DataFrame, role: str) -> DataFr
 
 
 def view_name(table: str, role: str) -> str:
-    """Name of the governed view of ``table`` for ``role``, e.g. ``governed_customers_sales_team``."""
-    safe = "".join(ch if ch.isalnum() else "_" for ch in role_key(role)) or "none"
-    return f"governed_{table}_{safe}"
+    """Name of the governed view of ``table`` for ``role``, e.g. ``governed_customers_sales_team``.
+
+    A role with characters that a name can't hold gets its checksum appended, so
+    no two roles share a view.
+    """
+    key = role_key(role)
+    safe = "".join(ch if ch.isascii() and ch.isalnum() else "_" for ch in key)
+    unique = safe if safe == key and key else f"{safe}_{sha256(key.encode()).hexdigest()[:16]}"
+    return f"governed_{table}_{unique}"
 
 
 def governed_view(spark: SparkSession, df: DataFrame, table: str, mapping: DataFrame, role: str) -> DataFrame:

@@ -83,6 +83,32 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().getParent().toString() for s in statuses)
 
 
+def write_once(df: DataFrame, parent: str, name: str) -> DataFrame:
+    """Write ``df`` as the folder ``name`` of ``parent``, unless that is there already.
+
+    The rows are written under a hidden name first; renaming makes them visible at once.
+    """
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(f"{parent.rstrip('/')}/{name}")
+    files = final.getFileSystem(conf)
+    if not files.exists(final):
+        hidden = f"{parent.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+        df.write.parquet(hidden)
+        if not files.rename(jvm.org.apache.hadoop.fs.Path(hidden), final):
+            raise OSError(f"cannot rename {hidden} to {final}")
+    return df
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path lies under a folder, whichever way their file systems are written."""
+    def qualified(name: str) -> str:
+        found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return files.makeQualified(found).toString().rstrip("/")
+
+    return qualified(path).startswith(qualified(folder) + "/")
+
+
 def table_location(spark: SparkSession, qualified_name: str) -> str:
     """Storage location of a catalog table, e.g. ``staging_schema.customers``."""
     rows = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}")
@@ -177,7 +203,7 @@ class TableStore:
         aligned = df.select([
             (F.col(by_name[f.name]) if f.name in by_name else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in target.fields])
-        if not self.location(layer, name).rstrip("/").split(":", 1)[-1].startswith(self.root.split(":", 1)[-1]):
+        if not is_within(self.spark, self.location(layer, name), self.root):
             # The current snapshot lies outside the store (registered data): publish a
             # snapshot of the existing rows first, so the append never writes there.
             self.publish(self.read(layer, name), layer, name)

@@ -48,13 +48,14 @@ class LatestVersionTable:
         nulls = rows.where(F.col(self.key).isNull()).select(*[f.name for f in self.schema.fields])
         latest.unionByName(nulls).write.mode("overwrite").parquet(self._folder("changes", batch_id))
 
-    def read(self, order=(LOADED_AT, FILE_COL)) -> DataFrame:
+    def read(self, order=(LOADED_AT, FILE_COL), before: int | None = None) -> DataFrame:
         """The current rows: latest per key over the last base and the committed changes after it.
 
         Only folders whose write committed are read, so a batch that failed
         half-way (and will be replayed into the same folder) is never seen.
+        With ``before``, only bases of earlier batches count.
         """
-        bases = self._committed("base")
+        bases = [b for b in self._committed("base") if before is None or b < before]
         since = bases[-1] if bases else -1
         folders = ([self._folder("base", since)] if bases else []) + [
             self._folder("changes", b) for b in self._committed("changes") if b > since]
@@ -66,8 +67,11 @@ class LatestVersionTable:
         return keyed.unionByName(rows.where(F.col(self.key).isNull()).select(*names))
 
     def compact(self, batch_id: int) -> None:
-        """Write the current rows as a new base, so later reads skip the older changes."""
-        self.read().write.mode("overwrite").parquet(self._folder("base", batch_id))
+        """Write the current rows as a new base, so later reads skip the older changes.
+
+        A replayed batch writes its base again from older ones, never from the one it replaces.
+        """
+        self.read(before=batch_id).write.mode("overwrite").parquet(self._folder("base", batch_id))
 
 
 def start_latest_versions(source: DataFrame, table: LatestVersionTable, checkpoint_dir: str,
