@@ -32,6 +32,8 @@ HELD_ROWS = 100_000
 SEEN_SETS = 1_000_000
 FILTER_BITS = 1 << 23
 RARE = 1e-4
+WINDOW = 64
+LIKEST = 4
 
 
 class Band(NamedTuple):
@@ -308,6 +310,78 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
     return both.mapInArrow(compare, "left long, right long")
 
 
+def _bound_members(in_buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members of large buckets that could miss a similar set in their small buckets, with size and sketch."""
+    @F.udf("int")
+    def unneeded(size: int, parity: int) -> int:
+        return spared(size, parity, percent)
+
+    in_buckets = in_buckets.withColumn("parity", F.col("bucket").bitwiseAND(1))
+    bound = (in_buckets.groupBy("node", "parity").agg(F.count_distinct("bucket").alias("large")).join(sets, "node")
+             .where(F.col("large") > unneeded("n_shingles", "parity"))
+             .select("node", "parity", F.col("n_shingles").alias("size"), "sketch"))
+    return in_buckets.join(bound, ["node", "parity"]).select("bucket", "node", "size", "sketch")
+
+
+def _rooted(in_buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of those buckets whose members have several roots, with their root and the bucket's commonest one."""
+    rooted = in_buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = (rooted.groupBy("bucket", "root").count().groupBy("bucket")
+             .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("roots"))
+             .where("roots > 1").select("bucket", "main"))
+    return rooted.join(split, "bucket")
+
+
+def _likest(rooted: DataFrame, percent: int) -> DataFrame:
+    """A few pairs (left, right) for each member: the likest by sketch of ``WINDOW`` others with another root.
+
+    Buckets lie in random order over all tasks, so a large one needs no task of its own.
+    """
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            new = np.column_stack([*(batch.column(name).to_numpy() for name in ("bucket", "node", "root", "size")),
+                                   batch.column("sketch").flatten().to_numpy().reshape(-1, 4)])
+            rows = new if held is None else np.concatenate([held, new])
+            best, right = np.full(len(rows), 257), np.zeros(len(rows), np.int64)
+            for step in range(1, min(WINDOW, len(rows) - 1) + 1):
+                a, b = rows[step:], rows[:-step]
+                differ = np.bitwise_count(a[:, 4:] ^ b[:, 4:]).sum(axis=1, dtype=np.int64)
+                better = ((a[:, 0] == b[:, 0]) & (a[:, 2] != b[:, 2]) & (differ < best[step:])
+                          & (differ * (100 + percent) <= (a[:, 3] + b[:, 3]) * (100 - percent)))
+                best[step:][better], right[step:][better] = differ[better], b[better, 1]
+            found = best < 257
+            found[:len(rows) - len(new)] = False
+            yield _columns(bucket=rows[found, 0], node=rows[found, 1], differ=best[found], other=right[found])
+            held = rows[-WINDOW:]
+
+    order = F.xxhash64("bucket", "node")
+    likest = (stored(rooted.select("bucket", "node", "root", "size", "sketch", order.alias("order")), "split-buckets")
+              .repartitionByRange(partitions(rooted), "bucket", "order").sortWithinPartitions("bucket", "order")
+              .mapInArrow(match, "bucket long, node long, differ long, other long")
+              .groupBy("node", F.pmod(F.xxhash64("bucket"), F.lit(LIKEST)))
+              .agg(F.min(F.struct("differ", "other"))["other"].alias("other")))
+    return likest.select(F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right")).distinct()
+
+
+def _across(rooted: DataFrame, percent: int) -> DataFrame:
+    """All pairs (left, right) in a bucket that differ in root and may be similar.
+
+    One of the two always lies outside the bucket's commonest root, so only
+    such members are joined to the rest.
+    """
+    sides = rooted.select("node", "bucket", "root", "size", "sketch", "main")
+    return (sides.where("root != main").drop("main").toDF("left", "bucket", "left_root", "left_size", "left_sketch")
+            .join(sides.toDF("right", "bucket", "right_root", "right_size", "right_sketch", "main"), "bucket")
+            .where("left_root != right_root and (right_root = main or left < right)").where(may_be_similar(percent))
+            .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct())
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components of ``roots`` after more links; these start from the known roots, so few rounds are needed."""
+    return roots if links.isEmpty() else connected_components(roots.toDF("left", "right").unionByName(links))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar texts: doc_id, n_shingles, component_id, row.
 
@@ -320,8 +394,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     own; rows with a null doc_id are grouped, but name no component.  ``row`` is
     a hash of doc_id and text.
 
-    Equal sets are compared once.  Large buckets are first linked to one
-    member each; what this leaves apart is then compared between the groups.
+    Equal sets are compared once.  Members of large buckets are first compared
+    with one member, then with those whose sketches are likest.  This joins
+    most of a group with few comparisons; only what is still apart
+    is then compared in full.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -343,28 +419,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(_similar(pairs, docs, sets, words, percent), "links")
     roots = connected_components(links)
 
-    in_buckets = (found.where("right is null").select("bucket", F.col("left").alias("node"))
-                  .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-
-    @F.udf("int")
-    def unneeded(size: int, parity: int) -> int:
-        return spared(size, parity, percent)
-
-    parity = F.col("bucket").bitwiseAND(1)
-    in_large = in_buckets.groupBy("node", parity.alias("parity")).agg(F.count_distinct("bucket").alias("large"))
-    bound = (in_large.join(sets, "node").where(F.col("large") > unneeded("n_shingles", "parity"))
-             .select("node", "parity", "n_shingles", "sketch"))
-    in_buckets = in_buckets.withColumn("parity", parity).join(bound, ["node", "parity"])
-    split = in_buckets.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    apart = in_buckets.join(split.select("bucket"), "bucket").select("node", "bucket", "root", "n_shingles", "sketch")
-    across = (apart.toDF("left", "bucket", "left_root", "left_size", "left_sketch")
-              .join(apart.toDF("right", "bucket", "right_root", "right_size", "right_sketch"), "bucket")
-              .where("left < right and left_root != right_root").where(may_be_similar(percent))
-              .select("left", "right").distinct()
-              .join(pairs, ["left", "right"], "left_anti"))
-    more = stored(_similar(across, docs, sets, words, percent), "links")
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+    in_buckets = stored(_bound_members(found.where("right is null").select("bucket", F.col("left").alias("node")),
+                                       sets, percent), "large-buckets")
+    likest = _likest(_rooted(in_buckets, roots), percent)
+    roots = _joined(roots, stored(_similar(likest, docs, sets, words, percent), "links"))
+    across = _across(_rooted(in_buckets, roots), percent).join(pairs, ["left", "right"], "left_anti")
+    roots = _joined(roots, stored(_similar(across, docs, sets, words, percent), "links"))
 
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
