@@ -9,8 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_transactions", "raw_customers", "staged_customers", "raw_accounts", "raw_credits",
-          "raw_watchlists", "role_mapping", "country_ref", "feed_lines"]
+TABLES = ["raw_transactions", "raw_customers", "raw_accounts", "raw_credits", "raw_watchlists",
+          "staged_transactions", "staged_customers", "staged_accounts", "staged_credits", "staged_watchlists",
+          "role_mapping", "country_ref", "feed_lines"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

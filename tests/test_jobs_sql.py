@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from bankflow.plans import customers, feeds, governance, layout, scoring, staging
+from bankflow.plans import customers, feeds, governance, layout, profiles, promotions, scoring, staging
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -47,6 +47,11 @@ CASES = [
     (feeds.feed_freshness, feeds.FEED_FRESHNESS_SQL),
     (staging.staged_key_conflicts, staging.STAGED_KEY_CONFLICTS_SQL),
     (staging.legacy_staged_customers, staging.LEGACY_STAGED_CUSTOMERS_SQL),
+    (profiles.customer_credit_profile, profiles.CUSTOMER_CREDIT_PROFILE_SQL),
+    (profiles.customer_history, profiles.CUSTOMER_HISTORY_SQL),
+    (promotions.promotion_backlog, promotions.PROMOTION_BACKLOG_SQL),
+    (promotions.pending_feed_changes, promotions.PENDING_FEED_CHANGES_SQL),
+    (promotions.reconcile_staging, promotions.RECONCILED_STAGING_SQL),
     (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
     (staging.truncate_staging, staging.TRUNCATED_STAGING_SQL),
     (layout.cluster_transactions, layout.CLUSTERED_SQL["transactions"]),
