@@ -3,8 +3,9 @@
 Many weak voters, each a listed or mined word or word beginning, or a pattern
 of the whole text, look at a sample of labelled documents.  A generative model estimates how often each voter
 fires on toxic and on other texts, and how far voters repeat each other, and
-turns the votes into a probability for each text.  A linear classifier learns
-these probabilities and then scores every document.
+turns the votes and the label into a probability for each text.  A linear
+classifier learns these probabilities from all terms that tell toxic texts
+apart, and then scores every document.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from bankflow.llm.words import blocks, term_hashes
 SAMPLE_PER_CLASS = 4000
 MOST_TERMS = 500
 LEAST_DOCUMENTS = 3
+TRUST = 0.98  # how likely a label is right
 PREFIXES = (0, 4, 5, 6)
 
 # Common English insults: each is a voter if the sample doesn't speak against it.
@@ -81,12 +83,13 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
 
     A voter that doesn't fire abstains; one more voter fires where no other
     does.  From the probabilities ``start``, expectation maximisation finds how
-    often each voter is right when it fires.  Voters that fire together more
+    often each voter is right when it fires.  ``start`` stays evidence in every
+    round, so a voter with few rows isn't drawn to the share of its class.  Voters that fire together more
     than their class explains count less: where several fire, each is divided by
     the sum of its correlations with them, that with itself included.
     """
     votes = np.hstack([votes, votes.sum(axis=1, keepdims=True) == 0]).astype(np.float64)
-    fired, posterior = votes.sum(axis=0), start
+    fired, posterior, given = votes.sum(axis=0), start, np.log(start / (1 - start))
     for _ in range(rounds):
         share = posterior.mean()
         right = (posterior @ votes + share) / (fired + 1)
@@ -98,19 +101,33 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
         repeated = (votes @ np.where(correlated > 0.1, correlated, 0)).clip(1)
         right, share = np.clip(right, 1e-3, 1 - 1e-3), np.clip(share, 1e-3, 1 - 1e-3)
         evidence = np.log(right / (1 - right)) - np.log(share / (1 - share))
-        odds = np.log(share / (1 - share)) + (votes / repeated) @ evidence
+        odds = np.log(share / (1 - share)) + (votes / repeated) @ evidence + given
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 
-def linear_classifier(features: np.ndarray, target: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities, by accelerated gradient steps."""
-    rows = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    weights = np.zeros(rows.shape[1])
-    momentum, step = weights.copy(), 4 * len(rows) / max(1.0, np.linalg.norm(rows, 2) ** 2)
+def linear_classifier(row: np.ndarray, column: np.ndarray, width: int, target: np.ndarray,
+                      penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression on probabilities, by accelerated gradient steps.
+
+    Of ``width`` features, those at ``row`` and ``column`` are 1 and all others 0.
+    """
+    def totals(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, weights[column], len(target)) + weights[-1]
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, values[row], width), values.sum())
+
+    steepest, largest = np.ones(width + 1), 1.0
+    for _ in range(30):  # the largest ratio is never below the largest eigenvalue
+        after = sums(totals(steepest))
+        largest = (after[after > 0] / steepest[after > 0]).max()
+        steepest = after / np.linalg.norm(after)
+    weights = np.zeros(width + 1)
+    momentum, step = weights.copy(), 4 * len(target) / largest
     for i in range(400):
-        error = 1 / (1 + np.exp(-np.clip(rows @ momentum, -30, 30))) - target
-        after = momentum - step * (rows.T @ error / len(rows) + penalty * np.append(momentum[:-1], 0))
+        error = 1 / (1 + np.exp(-np.clip(totals(momentum), -30, 30))) - target
+        after = momentum - step * (sums(error) / len(target) + penalty * np.append(momentum[:-1], 0))
         momentum, weights = after + i / (i + 3) * (after - weights), after
     return weights[:-1], float(weights[-1])
 
@@ -154,19 +171,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(listed, np.full(len(listed), 4.0), np.zeros(PATTERNS), -2.0)
     against = np.isin(owned, listed)
     fair = [t for t in listed if 2 * toxic[owner[against & (owned == t)]].sum() >= (against & (owned == t)).sum()]
-    known = np.unique(np.array([*telling_terms(toxic, owned, owner), *fair], np.uint64))
-    votes = np.zeros((len(toxic), len(known) + PATTERNS), np.float32)
-    at = np.minimum(np.searchsorted(known, owned), len(known) - 1)
-    hit = known[at] == owned
-    votes[owner[hit], at[hit]] = 1
-    votes[:, len(known):] = shaped
-    posterior = label_model(votes, np.where(toxic, 0.9, 0.1))
-    weights, bias = linear_classifier(votes, posterior)
+    telling, chosen = telling_terms(toxic, owned, owner)
+    known = np.unique(np.array([*telling, *fair], np.uint64))
+    voters = np.unique(np.array([*chosen, *fair], np.uint64))
+    hit = np.isin(owned, voters)
+    votes = np.zeros((len(toxic), len(voters) + PATTERNS), np.float32)
+    votes[owner[hit], np.searchsorted(voters, owned[hit])] = 1
+    votes[:, len(voters):] = shaped
+    posterior = label_model(votes, np.where(toxic, TRUST, 1 - TRUST))
+    hit = np.isin(owned, known)
+    row, pattern = np.nonzero(shaped)
+    weights, bias = linear_classifier(
+        np.append(owner[hit], row), np.append(np.searchsorted(known, owned[hit]), len(known) + pattern),
+        len(known) + PATTERNS, posterior)
     return ToxicityModel(known, weights[:len(known)], weights[len(known):], bias)
 
 
-def telling_terms(toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> list[int]:
-    """Terms that set toxic documents apart, each chosen for those that the terms before it don't cover.
+def telling_terms(toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """All terms that set toxic documents apart, and the voters among them.
+
+    Each voter is chosen for the documents that those before it don't cover.
 
     ``owned`` holds every document's distinct terms and ``owner`` the document of each.
     A term must be rarer in other documents than chance allows, given how many
@@ -194,7 +218,7 @@ def telling_terms(toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> li
             break
         chosen.append(best)
         left = {i: found for i, found in left.items() if best not in found}
-    return chosen
+    return terms_seen[telling], chosen
 
 
 def _bytes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

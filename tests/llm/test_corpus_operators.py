@@ -214,6 +214,18 @@ def test_toxicity_held_out(spark, sf001, odd_docs):
     assert toxicity.score_toxicity(docs.where("text like '%idiot%'"), untaught).where("toxicity < 0.5").count() == 0
 
 
+def test_rare_toxic_words_count(spark):
+    # Made-up texts; each of the made-up insults stands alone in a few of the toxic ones, which are the smaller class.
+    insults = ["zorgg", "blimf", "quaxt", "vruhl", "snerk", "drobb", "gnilp", "wexxo", "plurk"]
+    draw = random.Random(5)
+    rows = [(i, " ".join([*(draw.choice("abcdefghij") * 3 for _ in range(12)), *([insults[i // 16]] if i < 144 else [])]),
+             int(i < 144)) for i in range(960)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    texts = spark.createDataFrame([(f"aaa bbb {word} ccc",) for word in insults] + [("aaa bbb ccc",)], "text string")
+    assert [r["toxicity"] >= 0.5 for r in toxicity.score_toxicity(texts, model).collect()] == [True] * 9 + [False]
+
+
 def by_brute_force(docs, words, percent):
     sets = []
     for _, text in docs:
