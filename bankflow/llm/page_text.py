@@ -26,14 +26,17 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 NESTED = frozenset("""article aside body button details dialog div dl fieldset figure footer form head header iframe main
     menu nav noscript ol script section select style svg table template textarea title ul""".split())
 # Elements that never hold an article's text.
-OTHER = frozenset("""aside button dialog footer form head iframe menu nav noscript script select style svg template
+OTHER = frozenset("""aside button dialog footer head iframe menu nav noscript script select style svg template
     textarea title""".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
-# Words in class and id attributes that mark what is not the article.
+# Words in class and id attributes that mark what is not the article, unless the element holds it.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation
     newsletter notice notices pager pagination popup promo promoted promotion related respond replies reply share sharing
     sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+# Marks of elements that may hold more prose than the article, and of those whose title is the site's.
+THREADS = frozenset("comment comments disqus related replies reply respond".split())
+SITE = frozenset(["banner", "masthead"])
 ARTICLES = frozenset(["article", "main"])
 _WORD = re.compile("[a-z]+")
 _CUT_OFF = re.compile("<[!/?a-zA-Z]")
@@ -46,11 +49,12 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # name, number, whether it is left out
-        self.lines: list[tuple[str, int, int, tuple[int, ...], bool]] = []
+        self.lines: list[tuple[str, int, int, tuple[int, ...], int]] = []
         self.names: dict[int, str] = {}
+        self.marks: dict[int, frozenset[str]] = {}
         self.words: list[str] = []
         self.tags = self.linked = self.links = 0
-        self.heading = False
+        self.heading = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -68,10 +72,13 @@ class _Lines(HTMLParser):
         found = dict(attrs)
         if "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES:
             return True
-        if "display:none" in (found.get("style") or "").replace(" ", ""):
-            return True
-        marked = f"{found.get('class') or ''} {found.get('id') or ''}".lower()
-        return tag not in ("body", "main") and not MARKS.isdisjoint(_WORD.findall(marked))
+        return "display:none" in (found.get("style") or "").replace(" ", "")
+
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        if tag in ("body", "main"):
+            return frozenset()
+        named = " ".join(value or "" for name, value in attrs if name in ("class", "id")).lower()
+        return MARKS.intersection(_WORD.findall(named)) | ({"form"} if tag == "form" else frozenset())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in OTHER:
@@ -82,10 +89,12 @@ class _Lines(HTMLParser):
         if tag in NESTED:
             self.names[len(self.names)] = tag
             self.open.append((tag, len(self.names) - 1, self._left_out(tag, attrs)))
+            if marks := self._marks(tag, attrs):
+                self.marks[len(self.names) - 1] = marks
         elif tag == "a":
             self.links = 1
         if tag in ("h1", "h2"):
-            self.heading = True
+            self.heading = int(tag[1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -103,7 +112,7 @@ class _Lines(HTMLParser):
         elif tag == "a":
             self.links = 0
         if tag in ("h1", "h2"):
-            self.heading = False
+            self.heading = 0
 
     def handle_data(self, data: str) -> None:
         self.words.append(data)
@@ -124,6 +133,58 @@ def prose_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
+def _ratios(lines: list[tuple]) -> np.ndarray:
+    return np.array([len(text) / max(1, tags) for text, tags, _, _, _ in lines])
+
+
+def unmarked_lines(page: _Lines) -> list[tuple]:
+    """Lines outside marked elements; a mark doesn't count on an element that holds the article.
+
+    That is one around the article or main element, or around the only title, or
+    with most of the prose.  Nor does a mark count if the elements that share it
+    hold most of the prose together, as where each paragraph is a widget.
+    """
+    lines, marks = page.lines, page.marks
+    if not any(n in marks for line in lines for n in line[3]):
+        return lines
+    sizes = [len(line[0]) * bool(prose) for line, prose in zip(lines, prose_lines(_ratios(lines)))]
+    inside: dict[int, int] = {}
+    articles: dict[int, tuple[int, int]] = {}  # marked elements around, and where a line of it is
+    titles = []
+    for i, (_, _, _, path, heading) in enumerate(lines):
+        around, thread = 0, False
+        for n in path:
+            around += n in marks
+            thread |= not THREADS.isdisjoint(marks.get(n, ()))
+            inside[n] = inside.get(n, 0) + sizes[i]
+            if page.names[n] in ARTICLES and not thread:
+                articles[n] = around, i
+        if heading == 1:
+            titles.append((around, i))
+    article = min(articles, key=lambda n: (articles[n][0], -inside[n]), default=None)
+    holding: set[int] = set()
+    if article is not None:
+        path = lines[articles[article][1]][3]
+        holding.update(path[:path.index(article) + 1])
+    within = [i for i, line in enumerate(lines) if article is None or article in line[3]]
+    total = sum(sizes[i] for i in within)
+    titled = {n for _, i in titles for n in lines[i][3]}
+    if titles and min(titles)[0] and article is None:
+        holding.update(n for n in lines[min(titles)[1]][3] if SITE.isdisjoint(marks.get(n, ())))
+    for n in {n for i in within for n in lines[i][3] if n in marks}:
+        if 2 * inside[n] > total and (THREADS.isdisjoint(marks[n]) or n in titled
+                                      or all(n in path or heading for _, _, _, path, heading in lines)):
+            holding.add(n)
+    left_out = {n: found for n, found in marks.items() if n not in holding}
+    shared: dict[str, int] = {}
+    for i in within:
+        for mark in {mark for n in lines[i][3] for mark in left_out.get(n, ())}:
+            shared[mark] = shared.get(mark, 0) + sizes[i]
+    common = {mark for mark, size in shared.items() if 2 * size > total and mark not in THREADS}
+    left_out = {n: found for n, found in left_out.items() if not found <= common}
+    return [line for line in lines if not any(n in left_out for n in line[3])]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, with an empty line between them."""
     if not html:
@@ -134,10 +195,10 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = unmarked_lines(page)
     if not lines:
         return ""
-    prose = prose_lines(np.array([len(text) / max(1, tags) for text, tags, _, _, _ in lines]))
+    prose = prose_lines(_ratios(lines))
     kept, depth = list(range(len(lines))), 0
     while True:  # go down to the element with most of the prose, no further than the article or its title
         inside: dict[int, int] = {}

@@ -114,6 +114,26 @@ def test_main_text_of_a_page(around):
         "Second long paragraph of the same story, with some more words.")
 
 
+@pytest.mark.parametrize("around", [
+    ('<div class="content with-sidebar"><article>', "</article></div>"), ('<div class="widget Blog">', "</div>"),
+    ('<form id="page"><div class="story">', "</div></form>"), ('<main><div class="with-sidebar">', "</div></main>")])
+def test_marked_elements_around_the_article(around):
+    test_main_text_of_a_page(around)
+
+
+def test_paragraphs_in_marked_elements_of_their_own():
+    parts = [f"Paragraph {i} of a story that is told in many parts of equal length." for i in range(4)]
+    page = "".join(f'<div class="elementor-widget-container"><p>{part}</p></div>' for part in parts)
+    assert page_text.main_text(f"<body>{page}<div class=sidebar><p>About us</p></div></body>") == "\n\n".join(parts)
+
+
+def test_long_comments_stay_out():
+    comments = "<article class=comment><p>I disagree with this, and at much greater length than the story.</article>" * 5
+    for story in ("<article><h1>Title</h1><p>A short story.</p></article>", "<div><h1>Title</h1><p>A short story.</p></div>"):
+        page = f"<body>{story}<div id=comments>{comments}</div></body>"
+        assert page_text.main_text(page) == "Title\n\nA short story."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain & simple"),
                                    (4, "u", "plain & simple"), (5, "u", "<nav>x</nav><!-- open")],
