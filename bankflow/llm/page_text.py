@@ -2,9 +2,10 @@
 
 The page is read as a stream of parser events and cut into lines at block
 elements.  Each line has a ratio of text to tags; smoothing the ratios and
-splitting them at a threshold finds the regions that are prose.  The element
-that holds most of this prose is the article, and its lines are kept whole,
-short ones too, but for parts that are marked as something else.
+splitting them at a threshold finds the regions that are prose.  The smallest
+element around this prose, or the page's article element, is the article, and
+its lines are kept whole, short ones too, but for parts that are marked as
+something else.
 """
 
 from __future__ import annotations
@@ -200,7 +201,15 @@ def main_text(html: str | None) -> str:
         return ""
     prose = prose_lines(_ratios(lines))
     kept, depth = list(range(len(lines))), 0
-    while True:  # go down to the element with most of the prose, no further than the article or its title
+    sizes: dict[int, int] = {}
+    for (text, _, _, path, _), found in zip(lines, prose):
+        for n in path if found else ():
+            sizes[n] = sizes.get(n, 0) + len(text)
+    article = max((n for n in sizes if page.names[n] in ARTICLES), key=sizes.get, default=None)
+    around: tuple[int, ...] = ()
+    if 2 * sizes.get(article, 0) > sum(len(line[0]) for line, found in zip(lines, prose) if found):
+        around = next(path for _, _, _, path, _ in lines if article in path)
+    while True:  # go down to the element with most of the prose, but leave no other prose or title behind
         inside: dict[int, int] = {}
         for i in kept:
             path = lines[i][3]
@@ -210,9 +219,10 @@ def main_text(html: str | None) -> str:
         total = sum(len(lines[i][0]) for i in kept if prose[i])
         if best is None or 2 * inside[best] <= total:
             break
-        if any(lines[i][4] and (len(lines[i][3]) <= depth or lines[i][3][depth] != best) for i in kept) \
-                and page.names[best] not in ARTICLES:
-            break
+        if page.names[best] not in ARTICLES:
+            behind = [i for i in kept if best not in lines[i][3]]
+            if any(lines[i][4] or best not in around and prose[i] and 2 * lines[i][2] < len(lines[i][0]) for i in behind):
+                break
         kept = [i for i in kept if len(lines[i][3]) > depth and lines[i][3][depth] == best]
         depth += 1
         if page.names[best] == "article":

@@ -127,6 +127,14 @@ def test_paragraphs_in_marked_elements_of_their_own():
     assert page_text.main_text(f"<body>{page}<div class=sidebar><p>About us</p></div></body>") == "\n\n".join(parts)
 
 
+def test_articles_in_several_parts():
+    parts = [" ".join(["The larger part of the story is told first."] * 6), " ".join(["The rest follows in another part."] * 5)]
+    first, second = (f"<p>{part}</p>" for part in parts)
+    for page in (f"<div class=story><div><h1>Title</h1>{first}</div><div>{second}</div></div>",
+                 f"<h3>Title</h3><section>{first}</section>{second}"):
+        assert page_text.main_text(f"<body>{page}</body>") == "\n\n".join(["Title", *parts])
+
+
 def test_long_comments_stay_out():
     comments = "<article class=comment><p>I disagree with this, and at much greater length than the story.</article>" * 5
     for story in ("<article><h1>Title</h1><p>A short story.</p></article>", "<div><h1>Title</h1><p>A short story.</p></div>"):
