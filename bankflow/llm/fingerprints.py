@@ -4,7 +4,7 @@ Each paragraph is hashed to a wide vector, and vectors are added modulo powers
 of two.  The order of paragraphs doesn't matter, and inserting or deleting one
 means adding or subtracting its vector, without reading the rest.  The vector
 has two parts: four 64-bit sums that tell whether two documents hold the same
-paragraphs, and 128 signed 16-bit counters of word pairs that tell how alike
+paragraphs, and 128 signed 32-bit counters of word pairs that tell how alike
 they are.
 """
 
@@ -24,7 +24,8 @@ from bankflow.llm.words import blocks, mix, word_hashes
 
 LANES = 128
 BATCH_ROWS = 1000
-_VECTOR = np.dtype([("same", "<u8", 4), ("alike", "<i2", LANES)])
+# Two more bytes, always zero, make the size a multiple of 3, so vectors join without padding in base64.
+_VECTOR = np.dtype([("same", "<u8", 4), ("alike", "<i4", LANES), ("zero", "u1", 2)])
 
 
 def vectors(texts: list[str]) -> np.ndarray:
@@ -52,7 +53,7 @@ def vectors(texts: list[str]) -> np.ndarray:
         cells = (row - low) * LANES + (pairs & np.uint64(LANES - 1)).astype(np.int64)
         signs = (pairs >> np.uint64(63)).astype(np.float64) * 2 - 1
         counts = np.bincount(cells, signs, (high - low) * LANES).reshape(-1, LANES)
-        result["alike"][low:high] += counts.astype(np.int64).astype(np.int16)
+        result["alike"][low:high] += counts.astype(np.int64).astype(np.int32)
     return result
 
 

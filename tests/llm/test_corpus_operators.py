@@ -164,6 +164,11 @@ def test_fingerprints_add_up(spark, odd_docs):
     assert fingerprints.encoded(fingerprints.vectors([])) == []
 
 
+def test_likeness_of_long_repetitive_texts():
+    whole, half = fingerprints.encoded(fingerprints.vectors(["word " * 40_000, "word " * 20_000]))
+    assert fingerprints.likenesses([whole], [half])[0] > 0.99
+
+
 def test_token_counts_of_odd_rows(spark, odd_docs):
     got = token_counts.with_token_counts(odd_docs, PIECE_BPE, 4096).toPandas()
     assert len(got) == 10 and got["over_limit"].sum() == 1
