@@ -3,7 +3,7 @@
 Texts become vectors of hashed byte n-grams, weighted by TF-IDF and scaled to
 length 1.  Each language has a few centroids, found by clustering, since
 headlines, prose and lists of one language look different.  A text that lies
-too far from all centroids is rejected.
+too far from all centroids for its length is rejected.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ FEATURES = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 400
 BLOCK_ROWS = 512
+LENGTHS = 16
+LEAST_TEXTS = 10
 UNKNOWN = "und"
 
 # Bytes as the n-grams see them: lower case, and one value for all that is no letter.
@@ -57,7 +59,11 @@ def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def cluster(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Centroids of length 1 that the vectors gather around, by cosine."""
+    """Centroids of length 1 that the vectors gather around, by cosine.
+
+    Those with less than a twentieth of the vectors are left out: they are
+    mostly texts with a wrong label, and would draw other languages.
+    """
     centres = vectors[:1]
     while len(centres) < min(count, len(vectors)):  # start from vectors far from one another
         centres = np.vstack([centres, vectors[(vectors @ centres.T).max(axis=1).argmin()]])
@@ -66,12 +72,31 @@ def cluster(vectors: np.ndarray, count: int) -> np.ndarray:
         sums = np.array([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), centres)
-    return centres
+    sizes = np.bincount((vectors @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[20 * sizes >= len(vectors)]
+
+
+def length_classes(counts: np.ndarray) -> np.ndarray:
+    """Class of each row by its number of n-grams; each class reaches to four times the one before."""
+    return (np.log2(np.maximum(counts.sum(axis=1), 1)) / 2).astype(int).clip(0, LENGTHS - 1)
+
+
+def least_cosines(cosines: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The cosine that 99 of 100 texts of each length class reach.
+
+    Longer texts lie nearer to their centroids.  A class with few texts takes
+    the value of the next shorter one, 0 if there is none.
+    """
+    least = np.zeros(LENGTHS)
+    for i in range(LENGTHS):
+        found = cosines[lengths == i]
+        least[i] = np.quantile(found, 0.01) if len(found) >= LEAST_TEXTS else least[max(i - 1, 0)]
+    return least
 
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the weights of n-grams, and the least cosine of a language."""
+    """Centroids with their languages, the weights of n-grams, and the least cosines by length class."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -79,13 +104,13 @@ class LanguageModel:
     least: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, reject_share: float = 0.2) -> LanguageModel:
+def fit_languages(labelled: DataFrame, reject_share: float = 0.7) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows with a null in either don't count.
 
     Document frequencies come from all rows.  Centroids come from about
     ``SAMPLE_PER_LANGUAGE`` rows of each language, chosen by a hash of the text.
-    The least cosine is ``reject_share`` times that of a language's most remote
-    hundredth of the sample.
+    The least cosine is ``reject_share`` times that of the most remote hundredth
+    of the language's sample of like length, as new texts lie further away.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
 
@@ -103,19 +128,22 @@ def fit_languages(labelled: DataFrame, reject_share: float = 0.2) -> LanguageMod
     idf = np.log((1 + counted[0]) / (1 + counted[1:])) + 1
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.vstack([weighted(counts, idf) for _, counts in ngram_counts(pa.array(group["text"], pa.string()))])
+        found = [(weighted(counts, idf), length_classes(counts))
+                 for _, counts in ngram_counts(pa.array(group["text"], pa.string()))]
+        vectors, lengths = np.vstack([v for v, _ in found]), np.concatenate([n for _, n in found])
         centres = cluster(vectors, CENTROIDS)
-        least = float(np.quantile((vectors @ centres.T).max(axis=1), 0.01)) * reject_share
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres), "least": least})
+        least = least_cosines((vectors @ centres.T).max(axis=1), lengths) * reject_share
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres), "least": [least] * len(centres)})
 
     sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = (rows.join(F.broadcast(sizes), "lang").where(draw * F.col("size") < SAMPLE_PER_LANGUAGE))
     found = (sample.select("lang", "text").groupBy("lang")
-             .applyInPandas(centroids, "lang string, centroid array<double>, least double")
+             .applyInPandas(centroids, "lang string, centroid array<double>, least array<double>")
              .toPandas().sort_values("lang", kind="stable"))
     stacked = np.array(found["centroid"].tolist()).reshape(-1, FEATURES)
-    return LanguageModel(idf, stacked, found["lang"].tolist(), found["least"].to_numpy(float))
+    return LanguageModel(idf, stacked, found["lang"].tolist(),
+                         np.array(found["least"].tolist()).reshape(-1, LENGTHS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,19 +151,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text or one without a letter is ``und``, scores 0 and is rejected,
     as is every text if nothing was learned.  A text that is further from its
-    language than the model allows is rejected too, but keeps the nearest language.
+    language than the model allows for its length is rejected too, but keeps the nearest language.
     """
     @F.pandas_udf("lang string, score double, remote boolean")
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         languages = np.array([*model.languages, UNKNOWN], object)
         for texts in batches:
             best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+            least = np.full(len(texts), 2.0)
             for first, counts in ngram_counts(pa.array(texts, pa.string())):
                 if model.languages:
                     cosines = weighted(counts, model.idf) @ model.centroids.T
                     best[first:first + len(counts)] = cosines.argmax(axis=1)
                     score[first:first + len(counts)] = cosines.max(axis=1)
-            least = np.append(model.least, 2.0)[best]
+                    least[first:first + len(counts)] = model.least[cosines.argmax(axis=1), length_classes(counts)]
             yield pd.DataFrame({"lang": languages[best], "score": np.clip(score, 0, 1), "remote": score < least})
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -188,6 +188,16 @@ def test_languages_held_out(spark, sf001, odd_docs):
     assert {r[0] for r in language.identify_languages(odd_docs, untaught).select("lang_pred").collect()} == {"und"}
 
 
+@pytest.mark.parametrize("unknown", ["en", "fr"])
+def test_texts_in_an_unknown_language_are_rejected(spark, sf001, unknown):
+    docs = read_table(spark, sf001, "documents").where("lang is not null")
+    test = F.col("doc_id") % 4 == 0
+    model = language.fit_languages(docs.where(~test).where(F.col("lang") != unknown))
+    got = language.identify_languages(docs.where(test), model).toPandas()
+    foreign = got["lang"] == unknown
+    assert got[foreign]["rejected"].mean() >= 0.75 and got[~foreign]["rejected"].mean() <= 0.02
+
+
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAF_ROWS", 150)
     vectors = np.random.default_rng(3).standard_normal((900, 24))
