@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import jaccard_join, language, mixing, neighbours, packing, page_text, token_counts, toxicity, wavelet
+from bankflow.llm import (fragments, jaccard_join, language, mixing, neighbours, packing, page_text, resampling,
+                          token_counts, toxicity, vector_codes, wavelet)
 from bankflow.sources.tables import new_work_dir, read_table
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
 COUNT_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenizer_path(name: str) -> str:
@@ -77,3 +79,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents of which 85 in 100 runs of four words agree."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                               percent=10, longest=1, least_words=20, seed=2024)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with the error it makes."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def decoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    found = fragments.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
