@@ -10,6 +10,7 @@ apart, and then scores every document.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.llm.words import blocks, term_hashes
+from bankflow.llm.work import stored
 
 SAMPLE_PER_CLASS = 4000
 MOST_TERMS = 500
@@ -158,22 +160,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 pa.array([patterns(t) for t in texts.to_pylist()], pa.list_(pa.bool_()))],
                 names=["toxic", "terms", "patterns"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
-            .mapInArrow(digests, "toxic int, terms array<long>, patterns array<boolean>").toArrow())
+    digested = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
+                      .mapInArrow(digests, "toxic int, terms array<long>, patterns array<boolean>"), "toxic-terms")
+    sizes = {row["toxic"]: row["count"] for row in digested.groupBy("toxic").count().collect()}
+    listed = np.unique(term_hashes(*_bytes(INSULTS), _SEPARATORS, (0,))[0][0])
+    if len(sizes) < 2:
+        return ToxicityModel(listed, np.full(len(listed), 4.0), np.zeros(PATTERNS), -2.0)
+
+    worth = telling_terms(digested, sizes[1] / (sizes[0] + sizes[1]))
+    telling = np.array(list(worth), np.int64)
+    wanted = np.union1d(telling, listed.view(np.int64))
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.intersect1d(row.values.to_numpy(), wanted) for row in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array(found, pa.list_(pa.int64())), batch.column("patterns")],
+                names=["toxic", "terms", "patterns"])
+
+    rows = digested.mapInArrow(hits, digested.schema).toArrow()
     toxic = rows.column("toxic").to_numpy().astype(bool)
     found = rows.column("terms").combine_chunks()
-    owned = found.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    owned = found.values.to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(toxic)), np.diff(found.offsets.to_numpy()))
     shaped = np.array(rows.column("patterns").to_pylist(), float).reshape(-1, PATTERNS)
 
-    listed = np.unique(term_hashes(*_bytes(INSULTS), _SEPARATORS, (0,))[0][0])
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(listed, np.full(len(listed), 4.0), np.zeros(PATTERNS), -2.0)
-    against = np.isin(owned, listed)
-    fair = [t for t in listed if 2 * toxic[owner[against & (owned == t)]].sum() >= (against & (owned == t)).sum()]
-    telling, chosen = telling_terms(toxic, owned, owner)
-    known = np.unique(np.array([*telling, *fair], np.uint64))
-    voters = np.unique(np.array([*chosen, *fair], np.uint64))
+    fair = [t for t in listed.view(np.int64) if 2 * toxic[owner[owned == t]].sum() >= (owned == t).sum()]
+    known = np.unique(np.array([*telling, *fair], np.int64).view(np.uint64))
+    voters = np.unique(np.array([*covering_terms(worth, toxic, owned, owner), *fair], np.int64).view(np.uint64))
+    owned = owned.view(np.uint64)
     hit = np.isin(owned, voters)
     votes = np.zeros((len(toxic), len(voters) + PATTERNS), np.float32)
     votes[owner[hit], np.searchsorted(voters, owned[hit])] = 1
@@ -187,29 +202,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(known, weights[:len(known)], weights[len(known):], bias)
 
 
-def telling_terms(toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """All terms that set toxic documents apart, and the voters among them.
+def telling_terms(digested: DataFrame, share: float) -> dict[int, float]:
+    """All terms that set toxic documents apart, and how much each tells.
+
+    ``digested`` holds each document's distinct terms, and ``share`` of them are
+    toxic.  A term must be rarer in other documents than chance allows, given
+    how many terms there are, so a few coincidences in a small sample don't count.
+    """
+    counts = stored(digested.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_if(F.col("toxic") == 1).alias("inside"), F.count_if(F.col("toxic") == 0).alias("outside"))
+        .where("inside > 0"), "toxic-terms")
+    inside, outside = F.col("inside"), F.col("outside")
+    gain = inside * F.log(inside / (inside + outside) / share)
+    gain += outside * F.log(F.greatest(outside, F.lit(1)) / (inside + outside) / (1 - share))
+    telling = (inside * (1 - share) > 4 * share * outside) & (gain > math.log(counts.count() + 1) + 3)
+    return {term: worth for term, worth in counts.where(telling).select("term", gain / inside).collect()}
+
 
-    Each voter is chosen for the documents that those before it don't cover.
+def covering_terms(worth: dict[int, float], toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> list[int]:
+    """The voters among telling terms: each is chosen for the toxic documents that those before it don't cover.
 
-    ``owned`` holds every document's distinct terms and ``owner`` the document of each.
-    A term must be rarer in other documents than chance allows, given how many
-    terms there are, so a few coincidences in a small sample don't count.
+    ``owned`` holds the terms found in documents and ``owner`` the document of each.
     """
-    in_toxic = toxic[owner]
-    terms_seen, inside = np.unique(owned[in_toxic], return_counts=True)
-    others = owned[~in_toxic]
-    at = np.minimum(np.searchsorted(terms_seen, others), len(terms_seen) - 1)
-    outside = np.bincount(at[terms_seen[at] == others], minlength=len(terms_seen))
-    share, total = toxic.mean(), inside + outside
-    gain = inside * np.log(inside / total / share)
-    gain += outside * np.log(np.maximum(outside, 1) / total / (1 - share))
-    telling = (inside * (1 - share) > 4 * share * outside) & (gain > np.log(len(terms_seen) + 1) + 3)
-    worth = dict(zip(terms_seen[telling].tolist(), (gain / inside)[telling].tolist()))
-    use = in_toxic & np.isin(owned, terms_seen[telling])
     left: dict[int, list[int]] = {}
-    for document, term in zip(owner[use].tolist(), owned[use].tolist()):
-        left.setdefault(document, []).append(term)
+    for document, term in zip(owner.tolist(), owned.tolist()):
+        if toxic[document] and term in worth:
+            left.setdefault(document, []).append(term)
     chosen: list[int] = []
     while len(chosen) < MOST_TERMS:
         covers = Counter(term for found in left.values() for term in found)
@@ -218,7 +236,7 @@ def telling_terms(toxic: np.ndarray, owned: np.ndarray, owner: np.ndarray) -> tu
             break
         chosen.append(best)
         left = {i: found for i, found in left.items() if best not in found}
-    return terms_seen[telling], chosen
+    return chosen
 
 
 def _bytes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
