@@ -309,7 +309,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents that are linked by similar texts: doc_id, n_shingles, component_id, row.
+    """Group documents that are linked by similar texts: doc_id, n_shingles, component_id, row, root.
 
     Texts are lower-cased (A-Z) and cut into words at ASCII white space.  A
     document's set holds its distinct runs of ``words`` words, or the whole
@@ -318,7 +318,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     doc_id that links lead to.  A null text or one without words has no
     shingles and stays alone.  Rows that share a doc_id are documents of their
     own; rows with a null doc_id are grouped, but name no component.  ``row`` is
-    a hash of doc_id and text.
+    a hash of doc_id and text, and ``root`` the same for all documents of a group.
 
     Equal sets are compared once.  Large buckets are first linked to one
     member each; what this leaves apart is then compared between the groups.
@@ -369,18 +369,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(smallest, "root", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row"))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", "root"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of :func:`near_duplicates`, the one with the smallest doc_id, with all its columns.
 
-    Of rows that repeat both doc_id and text one stays.  Documents that name no
-    component stay.
+    Of rows that repeat both doc_id and text one stays.  Documents without
+    words are in no group and stay.
     """
-    groups = near_duplicates(docs, words, percent).select("component_id", "doc_id", "row")
-    first = (groups.where("component_id is not null").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "row"))["row"].alias("row")).select("row"))
-    kept = first.unionByName(groups.where("component_id is null").select("row")).withColumnRenamed("row", "_row")
-    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    groups = near_duplicates(docs, words, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.where("root is not null").groupBy("root").agg(F.min_by("row", order).alias("row")).select("row")
+    kept = first.unionByName(groups.where("root is null").select("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"),
+                       F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

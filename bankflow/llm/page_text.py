@@ -115,6 +115,12 @@ class _Lines(HTMLParser):
         if tag in ("h1", "h2"):
             self.heading = 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # a section of no known kind, such as <![foo]>, is a comment
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         self.words.append(data)
         self.linked += len(data) * self.links

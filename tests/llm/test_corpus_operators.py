@@ -310,6 +310,22 @@ def test_one_document_of_each_group_stays(spark, odd_docs):
     assert jaccard_join.without_near_duplicates(empty(odd_docs)).count() == 0
 
 
+def test_unrelated_documents_that_share_an_id_stay(spark):
+    # Made-up texts; ids repeat, as where each source numbers its own documents.
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("river", "stone", "house")]
+    docs = spark.createDataFrame([(1, texts[0], 1), (1, texts[1], 2), (2, texts[0], 3), (None, texts[2], 4), (None, texts[2], 4),
+                                  (3, texts[2], 5)], "doc_id long, text string, row int")
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["row"] for r in kept.collect()) == [1, 2, 5]
+
+
+@pytest.mark.parametrize("odd_markup", ["<![foo]>", "<![ ]>", "<![if !IE]>", "<![foo", "<!foo>", "<?x?>", "</ >"])
+def test_pages_with_unknown_declarations(odd_markup):
+    text = "A long paragraph of the story with a good many words."
+    assert page_text.main_text(f"<body><article>{odd_markup}<p>{text}</p></article>").endswith(text) or odd_markup == "<![foo"
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).select(F.col("id").alias("left"), (F.col("id") - 1).alias("right"))
     found = components.connected_components(links.unionByName(spark.createDataFrame([(100, 90)], "left long, right long")))
