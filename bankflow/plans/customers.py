@@ -24,6 +24,9 @@ _CLEAN_DOB = ("CASE WHEN date_of_birth IS NULL OR year(DATE '{d}') - year(date_o
               "OR year(DATE '{d}') - year(date_of_birth) < 0 "
               "THEN CAST(customer_since - INTERVAL 18 YEAR AS DATE) ELSE date_of_birth END")
 _CLEAN_DOB_SQL = _CLEAN_DOB.format(d=REPORT_DATE.isoformat())
+CLEANSED_COLUMNS_SQL = f"""customer_id, {_CLEAN_FIRST} AS first_name, {_CLEAN_LAST} AS last_name,
+       {_CLEAN_DOB_SQL} AS date_of_birth, gender, email, phone_number, address, city, country,
+       occupation, income_bracket, customer_since"""
 
 
 def preview_dob(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -55,9 +58,7 @@ def cleanse_customers(spark: SparkSession, data_dir: str, as_of: dt.date = REPOR
 
 
 CLEANSED_CUSTOMERS_SQL = f"""
-SELECT customer_id, {_CLEAN_FIRST} AS first_name, {_CLEAN_LAST} AS last_name,
-       {_CLEAN_DOB_SQL} AS date_of_birth, gender, email, phone_number, address, city, country,
-       occupation, income_bracket, customer_since
+SELECT {CLEANSED_COLUMNS_SQL}
 FROM raw_customers
 """
 
@@ -75,9 +76,7 @@ def cleanse_and_merge_customers(spark: SparkSession, data_dir: str, as_of: dt.da
 
 
 CLEANSED_STAGING_SQL = f"""
-SELECT customer_id, {_CLEAN_FIRST} AS first_name, {_CLEAN_LAST} AS last_name,
-       {_CLEAN_DOB_SQL} AS date_of_birth, gender, email, phone_number, address, city, country,
-       occupation, income_bracket, customer_since, _file, _promoted_at
+SELECT {CLEANSED_COLUMNS_SQL}, _file, _promoted_at
 FROM staged_customers
 """
 

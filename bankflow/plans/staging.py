@@ -3,12 +3,18 @@ promotion history, truncation and data-quality checks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.operators import changes, joins, versions
-from bankflow.plans.customers import CUSTOMER_COLUMNS
-from bankflow.schemas import FILE_COL
-from bankflow.sources.tables import TableStore, new_work_dir, read_table, scan_table, table_path
+from bankflow.operators.cleansing import cleanse_customers
+from bankflow.operators.refresh import refresh
+from bankflow.plans import REPORT_DATE
+from bankflow.plans.customers import CLEANSED_COLUMNS_SQL, CUSTOMER_COLUMNS
+from bankflow.schemas import FILE_COL, staged_schema
+from bankflow.sources.staged import StagedTable
+from bankflow.sources.tables import TableStore, new_work_dir, read_table, scan_table
 from bankflow.streaming.promote import promotion_history as promotion_runs
 
 
@@ -121,11 +127,33 @@ FROM staged_customers GROUP BY _promoted_at ORDER BY _promoted_at
 """
 
 
+def customer_staging(spark: SparkSession, data_dir: str, path: str) -> StagedTable:
+    """A staging customers table at ``path`` that begins with the rows staged so far."""
+    table = StagedTable(spark, path, staged_schema("customers"), "customer_id")
+    staged = read_table(spark, data_dir, "staged_customers")
+    table.change(staged, files=staged)
+    return table
+
+
+def refresh_staging_customers(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The staging customers after promoting all pending files into them and cleansing the table."""
+    table = customer_staging(spark, data_dir, new_work_dir(spark, "refresh_staging_customers"))
+    refresh(table, read_table(spark, data_dir, "raw_customers"), lambda rows: cleanse_customers(rows, as_of))
+    return table.read()
+
+
+REFRESHED_CUSTOMERS_SQL = f"""
+SELECT {CLEANSED_COLUMNS_SQL}, _file
+FROM (SELECT {', '.join(CUSTOMER_COLUMNS)}, _file FROM staged_customers
+      UNION ALL SELECT {', '.join(CUSTOMER_COLUMNS)}, _file FROM ({PENDING_CUSTOMERS_SQL}))
+"""
+
+
 def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty the staging customers table, keeping its schema."""
-    store = TableStore(spark, new_work_dir(spark, "truncate_staging"))
-    store.register(table_path(data_dir, "staged_customers"), "staging", "customers")
-    return store.truncate_table("staging", "customers")
+    """Empty a staging customers table, so that the next refresh fills it from all raw files."""
+    table = customer_staging(spark, data_dir, new_work_dir(spark, "truncate_staging"))
+    table.truncate()
+    return table.read()
 
 
 TRUNCATED_STAGING_SQL = "SELECT * FROM staged_customers WHERE false"

@@ -1,6 +1,7 @@
 """Streams that keep the latest version of each key: upserts by key.
 
-Parquet files cannot be updated in place, so each micro-batch first reduces
+Customers are merged into their staging table, of which each batch rewrites
+the buckets it touches.  Transactions are kept as a change log: Parquet files cannot be updated in place, so each micro-batch first reduces
 its rows to the latest version per key and appends that to a change log,
 one folder per batch id (replays overwrite their own folder).  The current
 table is the latest version per key over a compacted base and the changes
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankflow.operators import merge, versions
+from bankflow.operators import versions
+from bankflow.operators.refresh import merge_deliveries
 from bankflow.schemas import CUSTOMERS, FILE_COL, LOADED_AT, TRANSACTIONS, columns, raw_schema
+from bankflow.sources.staged import StagedTable
 from bankflow.sources.tables import committed_folders
 from bankflow.streaming import FILES_PER_TRIGGER
 from bankflow.streaming.promote import raw_stream
@@ -109,27 +112,27 @@ def read_current_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
     return current_transactions_table(spark, table_dir).read().select(*columns(TRANSACTIONS), LOADED_AT)
 
 
-def customer_deliveries_table(spark: SparkSession, path: str) -> LatestVersionTable:
-    """The newest delivered version of each customer id, kept under ``path``."""
-    return LatestVersionTable(spark, path, "customer_id", raw_schema("customers"))
+def customer_table(spark: SparkSession, path: str, staged: DataFrame | None = None) -> StagedTable:
+    """The staging customers that deliveries are merged into, beginning as ``staged`` if the table is new."""
+    table = StagedTable(spark, path, raw_schema("customers"), "customer_id")
+    if staged is not None and not table.state()["version"]:
+        table.change(staged.withColumn(LOADED_AT, F.lit(None).cast("timestamp_ntz")))
+    return table
 
 
-def start_customer_merge(spark: SparkSession, raw_dir: str, deliveries_dir: str, checkpoint_dir: str,
-                         trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER,
-                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Collect the newest delivered version of each customer as raw customer files land."""
-    table = customer_deliveries_table(spark, deliveries_dir)
-    source = raw_stream(spark, raw_dir, "customers", max_files_per_trigger)
-    return start_latest_versions(source, table, checkpoint_dir, trigger, compact_every)
+def start_customer_merge(spark: SparkSession, raw_dir: str, table: StagedTable, checkpoint_dir: str,
+                         trigger: dict | None = None,
+                         max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
+    """Merge raw customer files into the staging table as they land."""
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_deliveries(table, batch, checkpoint_dir, batch_id)
 
+    return (raw_stream(spark, raw_dir, "customers", max_files_per_trigger).writeStream.foreachBatch(merge_batch)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
 
-def merged_customers(spark: SparkSession, target: DataFrame, deliveries_dir: str) -> DataFrame:
-    """The staging customers after merging every delivery seen so far.
 
-    Target rows whose key was delivered take the newest delivered values and
-    file; other target rows are kept; new keys are inserted once.
-    """
-    merged_columns = columns(CUSTOMERS) + [FILE_COL]
-    source = customer_deliveries_table(spark, deliveries_dir).read().select(*merged_columns)
-    return merge.merge_upsert(target.select(*merged_columns), source, "customer_id", merged_columns,
-                              validate=False)
+def read_merged_customers(table: StagedTable) -> DataFrame:
+    """The staging customers: the 13 customer columns and the file each row's values came from."""
+    return table.read().select(*columns(CUSTOMERS), FILE_COL)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from bankflow.operators import versions
+from bankflow.operators import refresh, versions
 from bankflow.schemas import raw_schema
 from bankflow.streaming import promote, scoring, upserts
 
@@ -78,17 +78,29 @@ def test_customer_merge_stream(spark, tmp_path):
     def row(cid, email, load, file):
         return (cid, "A", "B", base, "F", email, "1", "addr", "city", "UK", "job", "Low", base, file, load)
 
-    raw, table, ck = str(tmp_path / "raw"), str(tmp_path / "del"), str(tmp_path / "ck")
-    waves = [[row("k1", "old", dt.datetime(2025, 1, 1), "f1"), row("k2", "x", dt.datetime(2025, 1, 1), "f1")],
-             [row("k1", "new", dt.datetime(2025, 1, 2), "f2"), row("k3", "y", dt.datetime(2025, 1, 2), "f2")]]
+    raw, ck = str(tmp_path / "raw"), str(tmp_path / "ck")
+    target = spark.createDataFrame([row("k1", "t1", None, "s"), row("k1", "t2", None, "s"),
+                                    row("k9", "keep", None, "s")], schema)
+    table = upserts.customer_table(spark, str(tmp_path / "staging"), target)
+    kept = table.state()["parts"]
+    waves = [[row("k1", "new", dt.datetime(2025, 1, 2), "f2"), row("k3", "y", dt.datetime(2025, 1, 2), "f2")],
+             [row("k1", "late", dt.datetime(2025, 1, 1), "f1"), row("k2", "x", dt.datetime(2025, 1, 1), "f1"),
+              row(None, "unkeyed", dt.datetime(2025, 1, 1), "f1")]]
     for i, rows in enumerate(waves):
         spark.createDataFrame(rows, schema).write.parquet(f"{raw}/load={i}")
         upserts.start_customer_merge(spark, raw, table, ck).awaitTermination()
-    target = spark.createDataFrame([row("k1", "t1", None, "s"), row("k1", "t2", None, "s"),
-                                    row("k9", "keep", None, "s")], schema)
-    got = sorted((r.customer_id, r.email, r._file) for r in upserts.merged_customers(spark, target, table).collect())
-    assert got == [("k1", "new", "f2"), ("k1", "new", "f2"), ("k2", "x", "f1"), ("k3", "y", "f2"),
-                   ("k9", "keep", "s")]
+    expected = [("", "unkeyed", "f1"), ("k1", "new", "f2"), ("k1", "new", "f2"), ("k2", "x", "f1"), ("k3", "y", "f2"),
+                ("k9", "keep", "s")]
+
+    def merged():
+        return sorted((r.customer_id or "", r.email, r._file) for r in upserts.read_merged_customers(table).collect())
+
+    assert merged() == expected
+    bucket = str(target.where("customer_id = 'k9'").select(table.bucket()).first()[0])
+    assert table.state()["parts"][bucket] == kept[bucket]  # untouched buckets keep their files
+    # A batch that is run again after a restart changes nothing.
+    refresh.merge_deliveries(table, spark.createDataFrame(waves[1], schema), ck, 1)
+    assert merged() == expected
 
 
 def test_scheduled_promotion_skips_idle_ticks(spark, tmp_path):
