@@ -142,3 +142,55 @@ def governed_view(spark: SparkSession, df: DataFrame, table: str, mapping: DataF
     name = view_name(table, role)
     governed(df, table, mapping, role).createOrReplaceTempView(name)
     return spark.table(name)
+
+
+ROLE_BITS = 62  # roles in one word of a bitmap
+
+
+def _role_bitmaps(mapping: DataFrame, roles: list[str], key: str) -> DataFrame:
+    """The roles that may see each customer, as bits of the columns roles0, roles1 and so on."""
+    place = F.array_position(F.lit(roles), role_key(F.col("role_name"))) - 1
+    words = []
+    for first in range(0, len(roles), ROLE_BITS):
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place - first).cast("int"))
+        inside = (place >= first) & (place < first + ROLE_BITS)
+        words.append(F.bit_or(F.when(inside, bit).otherwise(0)).alias(f"roles{first // ROLE_BITS}"))
+    return mapping.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias(key)).agg(*words)
+
+
+def publish_role_views(spark: SparkSession, tables: dict[str, DataFrame], mapping: DataFrame,
+                       key: str = "customer_id") -> DataFrame:
+    """A view of every table for every role of the mapping, and how much each shows.
+
+    Each view (see :func:`view_name`) has the rows of customers the role may
+    see, with the role's masks.  Returns role_name, table_name, visible_rows
+    and masked_values, the known values that masks hide in these rows.
+
+    Rows are counted per customer first and meet the customer's roles after
+    that, so every table is read once however many roles there are, and a
+    customer with many rows weighs no more than others.
+    """
+    names = mapping.select(role_key(F.col("role_name")).alias("role")).where("role is not null").distinct()
+    roles = sorted(row["role"] for row in names.collect())
+    report = spark.createDataFrame([(role, table, 0, 0) for role in roles for table in tables],
+                                   "role_name string, table_name string, visible_rows long, masked_values long")
+    if not roles:
+        return report
+    bitmaps = _role_bitmaps(mapping, roles, key)
+    words = [name for name in bitmaps.columns if name != key]
+    for table, df in tables.items():
+        policy = MASK_POLICIES[table]
+        for role in roles:
+            apply_mask(filter_rows(df, mapping, role, key), policy, role).createOrReplaceTempView(view_name(table, role))
+        hidden = sum((F.count(column) for column in policy.columns), F.lit(0))
+        shown = (df.groupBy(key).agg(F.count("*").alias("rows"), hidden.alias("hidden")).join(bitmaps, key)
+                 .groupBy(*words).agg(F.sum("rows").alias("rows"), F.sum("hidden").alias("hidden")))
+        allowed = [F.when(F.getbit(f"roles{i // ROLE_BITS}", F.lit(i % ROLE_BITS)) == 1, F.lit(role))
+                   for i, role in enumerate(roles)]
+        masked = F.col("role_name").isin([role for role in roles if applies(policy, role)])
+        report = report.unionByName(
+            shown.select(F.explode(F.array_compact(F.array(*allowed))).alias("role_name"), "rows", "hidden")
+            .select("role_name", F.lit(table).alias("table_name"), F.col("rows").alias("visible_rows"),
+                    F.when(masked, F.col("hidden")).otherwise(0).alias("masked_values")))
+    return report.groupBy("role_name", "table_name").agg(
+        F.sum("visible_rows").alias("visible_rows"), F.sum("masked_values").alias("masked_values"))

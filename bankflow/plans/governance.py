@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.functions.rules import risk_level
 from bankflow.operators import joins, policies
-from bankflow.schemas import CUSTOMERS, ROLE_MAPPING, TRANSACTIONS, columns
+from bankflow.schemas import CUSTOMERS, FEED_SCHEMAS, ROLE_MAPPING, TRANSACTIONS, columns
 from bankflow.sources.tables import TableStore, new_work_dir, read_table
 
 CUSTOMER_COLUMNS = columns(CUSTOMERS)
@@ -142,6 +142,35 @@ FROM raw_transactions t
 WHERE """ + _allowed_sql("customer_service").format(alias="t")
 
 
+def publish_role_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of four tables for every mapped role, and what each role can read in them."""
+    tables = {table: read_table(spark, data_dir, f"raw_{table}").select(*columns(FEED_SCHEMAS[table]))
+              for table in ("customers", "accounts", "credits", "transactions")}
+    return policies.publish_role_views(spark, tables, read_table(spark, data_dir, "role_mapping"))
+
+
+ROLE_VIEWS_SQL = """
+WITH allowed AS (SELECT DISTINCT lower(trim(role_name)) AS role_name, customer_id FROM role_mapping),
+     roles AS (SELECT DISTINCT role_name FROM allowed),
+     counted AS (
+  SELECT 'customers' AS table_name, ['sales_team'] AS masked_for, customer_id, count(*) AS n,
+         count(first_name) + count(last_name) + count(email) + count(phone_number) AS hidden
+  FROM raw_customers GROUP BY customer_id
+  UNION ALL SELECT 'accounts', ['customer_service', 'marketing'], customer_id, count(*), count(current_balance)
+  FROM raw_accounts GROUP BY customer_id
+  UNION ALL SELECT 'credits', ['risk_management'], customer_id, count(*), count(credit_score) + count(total_credit_limit)
+  FROM raw_credits GROUP BY customer_id
+  UNION ALL SELECT 'transactions', ['customer_service', 'marketing'], customer_id, count(*), count(amount)
+  FROM raw_transactions GROUP BY customer_id)
+SELECT r.role_name, t.table_name, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS visible_rows,
+       CAST(coalesce(sum(CASE WHEN list_contains(c.masked_for, r.role_name) THEN c.hidden END), 0) AS BIGINT) AS masked_values
+FROM roles r CROSS JOIN (VALUES ('customers'), ('accounts'), ('credits'), ('transactions')) t(table_name)
+LEFT JOIN (SELECT a.role_name, counted.* FROM allowed a JOIN counted USING (customer_id)) c
+  ON c.role_name = r.role_name AND c.table_name = t.table_name
+GROUP BY r.role_name, t.table_name
+"""
+
+
 def seed_role_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role mapping table after appending the literal seed pairs."""
     store = TableStore(spark, new_work_dir(spark, "seed_role_mapping"))

@@ -185,3 +185,15 @@ FROM tx LEFT JOIN hits h ON tx.customer_id = h.customer_id
 
 
 CUSTOMER_RISK_PROFILE_SQL = _customer_risk_sql()
+
+
+# Totals of the current version of every transaction.
+DAILY_RISK_TOTALS_SQL = """
+SELECT CAST(transaction_date AS DATE) AS transaction_day, currency,
+       CASE WHEN amount > 1000 THEN 'HIGH' WHEN amount BETWEEN 500 AND 1000 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
+       count(*) AS transaction_count, sum(amount) AS total_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _loaded_at DESC, _file DESC,
+             amount DESC NULLS LAST, transaction_date DESC NULLS LAST, currency DESC NULLS LAST) AS place
+      FROM raw_transactions)
+WHERE place = 1 GROUP BY ALL
+"""

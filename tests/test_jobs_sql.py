@@ -40,6 +40,7 @@ CASES = [
     (governance.governed_customers, governance.GOVERNED_CUSTOMERS_SQL),
     (governance.governed_customers_accounts, governance.GOVERNED_CUSTOMERS_ACCOUNTS_SQL),
     (governance.governed_scored_transactions, governance.GOVERNED_SCORED_TRANSACTIONS_SQL),
+    (governance.publish_role_views, governance.ROLE_VIEWS_SQL),
     (governance.seed_role_mapping, governance.SEEDED_ROLE_MAPPING_SQL),
     (feeds.export_feeds_csv, feeds.EXPORTED_TRANSACTIONS_SQL),
     (scoring.customer_risk_profile, scoring.CUSTOMER_RISK_PROFILE_SQL),

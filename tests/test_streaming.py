@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import duckdb
 from pyspark.sql import functions as F
 
 from bankflow.operators import refresh, versions
+from bankflow.plans.scoring import DAILY_RISK_TOTALS_SQL
 from bankflow.schemas import raw_schema
-from bankflow.streaming import promote, scoring, upserts
+from bankflow.streaming import promote, scoring, totals, upserts
+from tests.compare import assert_same_rows
 
 
 def _tx_rows(start: int, n: int, load: dt.datetime, file: str):
@@ -103,6 +106,36 @@ def test_customer_merge_stream(spark, tmp_path):
     assert merged() == expected
 
 
+def test_daily_totals_follow_corrections(spark, tmp_path):
+    raw, out, ck = str(tmp_path / "raw"), str(tmp_path / "totals"), str(tmp_path / "ck")
+    nan = float("nan")
+
+    def row(key, amount, day, load, currency="USD", file="f"):  # made-up transactions
+        moment = day and dt.datetime(2025, 1, day, 9)
+        return (key, "c", moment, amount, currency, "purchase", "web", "m", "cat", "US", "city", False, file,
+                dt.datetime(2025, 2, load))
+
+    waves = [
+        [row("a", 0.1, 1, 1), row("b", 0.2, 1, 1), row("b", 0.2, 1, 1), row("c", 700.0, 1, 1), row("d", None, None, 1),
+         row("e", nan, 2, 1), row("f", 1500.0, 2, 1, None), row("g", 5.0, 3, 1), row("h", 1e300, 4, 1)],
+        # Corrections, one of them to another day and band; a late row; a repeat; an older version that comes later.
+        [row("b", 0.3, 1, 3), row("c", 1700.0, 2, 3), row("e", 4.0, 2, 3), row("i", 1.0, 1, 3), row("a", 0.1, 1, 1),
+         row("h", 2.0, 4, 3)],
+        [row("b", 9.0, 1, 2), row("g", None, 3, 4), row("f", 1.0, 2, 4, ""), row("f", 2.0, 2, 4, "", "e")]]
+    for i, rows in enumerate(waves):
+        _deliver(spark, raw, rows, i)
+        totals.start_daily_totals(spark, raw, out, ck).awaitTermination()
+        table = spark.read.schema(raw_schema("transactions")).option("recursiveFileLookup", "true").parquet(raw)
+        table.coalesce(1).write.parquet(str(tmp_path / f"all{i}"))
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW raw_transactions AS SELECT * FROM read_parquet('{tmp_path}/all{i}/*.parquet')")
+        if i:  # before, one sum holds an amount beyond those that are added exactly
+            assert_same_rows(totals.read_daily_totals(spark, out), con, DAILY_RISK_TOTALS_SQL)
+    before = totals.totals_table(spark, out).state()
+    totals.start_daily_totals(spark, raw, out, ck).awaitTermination()
+    assert totals.totals_table(spark, out).state() == before
+
+
 def test_scheduled_promotion_skips_idle_ticks(spark, tmp_path):
     raw, staging, ck = str(tmp_path / "raw"), str(tmp_path / "staging"), str(tmp_path / "ck")
     _deliver(spark, raw, _tx_rows(0, 5, dt.datetime(2025, 1, 2), "f1"), 1)
