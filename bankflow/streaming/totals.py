@@ -8,6 +8,7 @@ totals are a small table, written again with every batch.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +28,7 @@ GROUPS = ["transaction_day", "currency", "risk_level"]
 # Decimals make sums exact, so that what is taken out leaves no remainder.  Amounts
 # that a decimal can't hold are counted: those that are no number, and those from this size up or down.
 LARGEST = 1e20
+HUGE = 1.7e308  # stands for infinity, which JSON lacks
 SUMS = {"transaction_count": "long", "amounts": "long", "total": "decimal(38,12)", "nans": "long", "above": "long",
         "below": "long"}
 # A version as values that sort in its order: texts begin with "=", so a null, as an empty text, comes first.
@@ -37,29 +39,37 @@ def _sortable(column: str) -> F.Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
+def _order(version: str) -> list:
+    return list(json.loads(version).values())
+
+
 def replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The newest version of a transaction with sign 1, and with sign -1 the one it replaces, if that changes."""
-    before = state.get if state.exists else None
-    newest = max(max(frame.itertuples(index=False, name=None)) for frame in frames)
-    if before is None or newest > before:
-        state.update(newest)
-        moved = [(1, *newest[2:])] + ([(-1, *before[2:])] if before else [])
-        yield pd.DataFrame(moved, columns=["sign", "kind", "amount", "moment", "currency"])
+    """The newest version of a transaction and the one it replaces, if that changes.
+
+    Versions are JSON texts: one text column costs a twentieth of six columns, for groups of a row or two.
+    """
+    replaced = state.get[0] if state.exists else None
+    newest = max((version for frame in frames for version in frame["version"].tolist()), key=_order)
+    if replaced is None or _order(newest) > _order(replaced):
+        state.update((newest,))
+        yield pd.DataFrame({"newest": [newest], "replaced": [replaced]})
 
 
 def version_moves(raw: DataFrame) -> DataFrame:
-    """Signed versions of a stream of raw transactions."""
+    """The columns of ``VERSION`` and a sign: 1 for versions that begin to count, -1 for those that no longer do."""
     amount = F.col("amount")
     kind = F.when(amount.isNull(), 0).when(F.isnan(amount), 2).otherwise(1)
-    versions = raw.select(
-        "transaction_id", _sortable(LOADED_AT).alias("loaded"), _sortable(FILE_COL).alias("file"), kind.alias("kind"),
-        F.when(kind == 1, amount).otherwise(0.0).alias("amount"), _sortable("transaction_date").alias("moment"),
-        _sortable("currency").alias("currency"))
-    columns = StructType.fromDDL(VERSION).names
-    return (versions.groupBy("transaction_id").applyInPandasWithState(
-        lambda key, frames, state: replace_version(key, (frame[columns] for frame in frames), state),
-        "sign int, kind int, amount double, moment string, currency string", VERSION, "update",
-        GroupStateTimeout.NoTimeout))
+    version = F.struct(
+        _sortable(LOADED_AT).alias("loaded"), _sortable(FILE_COL).alias("file"), kind.alias("kind"),
+        F.when(kind == 1, F.greatest(F.least(amount, F.lit(HUGE)), F.lit(-HUGE))).otherwise(0.0).alias("amount"),
+        _sortable("transaction_date").alias("moment"), _sortable("currency").alias("currency"))
+    changed = raw.select("transaction_id", F.to_json(version).alias("version")).groupBy(
+        "transaction_id").applyInPandasWithState(replace_version, "newest string, replaced string", "version string",
+                                                 "update", GroupStateTimeout.NoTimeout)
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("newest").alias("version")),
+                     F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("version")))
+    return (changed.select(F.inline(signed)).where("version is not null")
+            .select("sign", F.from_json("version", VERSION).alias("version")).select("sign", "version.*"))
 
 
 def _group_sums(moves: DataFrame) -> DataFrame:
