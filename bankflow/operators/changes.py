@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.schemas import FILE_COL
+from bankflow.sources.staged import StagedTable
 
 
 # Copies of one row generated by a single task before the work is spread.
@@ -33,6 +34,31 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     return small.unionByName(large).drop("_copy", times)
 
 
+def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys that hold more than ``share`` of all rows; there are at most ``1 / share`` of them."""
+    least = share * rows.count()
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") > least).select(key).collect()]
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, hot: list, deal: Column) -> DataFrame:
+    """Left join of many rows to one row for each key, which no key can slow down.
+
+    Adaptive execution can't split a join whose other side was grouped by the
+    key.  So the rows of ``hot`` keys are dealt by the number ``deal`` to as many
+    parts as the session has shuffle partitions, and what is known of these
+    keys is copied to each part.  ``deal`` must be the same if a lost task runs again.
+    """
+    if not hot:
+        return rows.join(per_key, key, "left")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot)
+    dealt = rows.withColumn("_part", F.when(is_hot, F.pmod(deal, F.lit(parts))).otherwise(0))
+    last = F.when(is_hot, F.lit(parts - 1)).otherwise(0).cast("long")
+    copied = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.join(copied, [key, "_part"], "left").drop("_part")
+
+
 def pending_changes(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Raw rows of files not yet promoted: their ``_file`` occurs in no staged row.
 
@@ -60,9 +86,20 @@ def table_changes(old: DataFrame, new: DataFrame, columns: Sequence[str], key: s
     per_key = (net.where(F.col(key).isNotNull()).groupBy(key)
                .agg((F.max("_net") > 0).alias("_ins"), (F.min("_net") < 0).alias("_del"))
                .select(key, (F.col("_ins") & F.col("_del")).alias("is_update")))
-    flagged = net.join(per_key, key, "left").select(
+    hot = hot_keys(new.select(key).unionByName(old.select(key)), key)
+    flagged = join_per_key(net, per_key, key, hot, F.xxhash64(*cols)).select(
         *cols,
         F.when(F.col("_net") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias("action"),
         F.coalesce(F.col("is_update"), F.lit(False)).alias("is_update"),
         F.abs(F.col("_net")).alias("_times"))
     return repeat_rows(flagged, "_times")
+
+
+def changes_since(table: StagedTable, version: int) -> DataFrame:
+    """Net row changes of a staging table since one of its versions, as :func:`table_changes` reports them.
+
+    Only folders that one version has and the other lacks are read, so what
+    did not change costs nothing.
+    """
+    before, now = table.folders(version), table.folders()
+    return table_changes(table.read_folders(before - now), table.read_folders(now - before), table.schema.names, table.key)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.operators.changes import repeat_rows
+from bankflow.operators.changes import hot_keys, join_per_key, repeat_rows
 from bankflow.operators.cleansing import cleanse_customers
 
 CUSTOMER_ACCOUNT_COLUMNS = [
@@ -79,8 +79,10 @@ def join_changes_literal(raw: DataFrame, pending: DataFrame, key: str = "custome
     A raw row appears ``max(1, m)`` times for ``m`` pending rows with its key.
     The pending side is reduced to one count per key before the shuffle, and
     the copies are generated after the join, so only counts cross the network.
+    Rows of hot keys are spread over all tasks.
     """
     counts = pending.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
-    joined = raw.join(counts, key, "left").select(
+    # Equal rows are dealt to different parts by their place in the files, which doesn't change.
+    joined = join_per_key(raw, counts, key, hot_keys(raw, key), F.monotonically_increasing_id()).select(
         *[F.col(c) for c in raw.columns], F.greatest(F.coalesce(F.col("_m"), F.lit(1)), F.lit(1)).alias("_times"))
     return repeat_rows(joined, "_times")

@@ -46,9 +46,9 @@ def generate_accounts(spark: SparkSession, data_dir: str, seed: int = SEED, as_o
 def generate_transactions(spark: SparkSession, data_dir: str, seed: int = SEED,
                           as_of: dt.date = REPORT_DATE) -> DataFrame:
     """As many synthetic transactions as the raw transactions table holds."""
-    n = read_table(spark, data_dir, "raw_transactions").count()
-    customers = _customers(spark, data_dir, seed, as_of)
-    return synth.generate_transactions(spark, n, customers, read_table(spark, data_dir, "country_ref"), seed, as_of)
+    sizes = _sizes(spark, data_dir)
+    return synth.generate_transactions(spark, sizes["transactions"], sizes["customers"],
+                                       read_table(spark, data_dir, "country_ref"), seed, as_of)
 
 
 def generate_credits(spark: SparkSession, data_dir: str, seed: int = SEED, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -80,7 +80,8 @@ def generate_dataset(spark: SparkSession, sizes: dict[str, int], countries: Data
     tables = {
         "customers": customers.select(*columns(FEED_SCHEMAS["customers"])),
         "accounts": synth.generate_accounts(customers, countries, seed, as_of),
-        "transactions": synth.generate_transactions(spark, sizes["transactions"], customers, countries, seed, as_of),
+        "transactions": synth.generate_transactions(spark, sizes["transactions"], sizes["customers"], countries, seed,
+                                                    as_of),
         "credits": synth.generate_credits(customers, seed),
         "watchlists": synth.generate_watchlists(spark, sizes["watchlists"], seed, as_of),
     }

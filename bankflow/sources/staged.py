@@ -38,9 +38,9 @@ class StagedTable:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def state(self) -> dict:
-        """The newest commit record."""
-        files, found = self._path("commits/*.json")
+    def state(self, version: int | None = None) -> dict:
+        """The newest commit record, or that of an earlier version."""
+        files, found = self._path(f"commits/{'*' if version is None else f'{version:012d}'}.json")
         records = sorted(status.getPath().toString() for status in files.globStatus(found) or [])
         if not records:
             return self._new
@@ -63,14 +63,21 @@ class StagedTable:
         """The bucket of a row."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.state()["buckets"])).cast("int")
 
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The table's rows, or those of some buckets."""
-        parts = self.state()["parts"]
+    def folders(self, version: int | None = None, buckets: Iterable[int] | None = None) -> set[str]:
+        """Folders that hold the rows of the table or of some buckets, now or in an earlier version."""
+        parts = self.state(version)["parts"]
         wanted = parts if buckets is None else [str(b) for b in buckets if str(b) in parts]
-        folders = [f"{self.path}/{folder}" for b in wanted for folder in parts[b]]
+        return {folder for b in wanted for folder in parts[b]}
+
+    def read_folders(self, folders: set[str]) -> DataFrame:
+        """The rows of some of the table's folders."""
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in sorted(folders)])
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some buckets."""
+        return self.read_folders(self.folders(buckets=buckets))
 
     def files(self) -> DataFrame:
         """Names of the raw files whose rows the table holds."""

@@ -25,9 +25,10 @@ def test_generators_ignore_partitioning(spark):
     c1 = synth.generate_customers(spark, 400, countries, 5, AS_OF, num_partitions=1)
     c7 = synth.generate_customers(spark, 400, countries, 5, AS_OF, num_partitions=7)
     assert _same(c1, c7)
-    t1 = synth.generate_transactions(spark, 900, c1, countries, 5, AS_OF, num_partitions=1)
-    t7 = synth.generate_transactions(spark, 900, c7, countries, 5, AS_OF, num_partitions=7)
+    t1 = synth.generate_transactions(spark, 900, 400, countries, 5, AS_OF, num_partitions=1)
+    t7 = synth.generate_transactions(spark, 900, 400, countries, 5, AS_OF, num_partitions=7)
     assert _same(t1, t7)
+    assert "Exchange" not in t1._jdf.queryExecution().executedPlan().toString()
     assert _same(synth.generate_watchlists(spark, 50, 5, AS_OF, 1), synth.generate_watchlists(spark, 50, 5, AS_OF, 3))
 
 
@@ -48,7 +49,7 @@ def test_generated_tables_keep_their_rules(spark):
     assert accounts.where((F.col("account_type") != "credit card") & (F.col("credit_limit") != 0)).count() == 0
     credits = synth.generate_credits(customers, 9)
     assert credits.where(F.col("total_credit_used") > F.col("total_credit_limit")).count() == 0
-    tx = synth.generate_transactions(spark, 20000, customers, countries, 9, AS_OF)
+    tx = synth.generate_transactions(spark, 20000, 2000, countries, 9, AS_OF)
     assert tx.join(customers, "customer_id", "left_anti").count() == 0
     assert tx.join(customers, "customer_id").where(F.col("location_country") != F.col("country")).count() == 0
     flagged = tx.where("is_flagged").count() / 20000
