@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankflow.schemas import FILE_COL, TRANSACTIONS, columns
+from bankflow.sources.clustered import ClusteredTable
 from bankflow.sources.layout import CLUSTER_KEYS
 from bankflow.sources.tables import TableStore, new_work_dir, read_table
 
@@ -42,3 +44,21 @@ def cluster_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlist entries clustered by risk category and source."""
     return cluster_table(spark, data_dir, "watchlists")
+
+
+def extend_clustered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustered transactions staged so far, after adding the deliveries they lack."""
+    staged = read_table(spark, data_dir, "staged_transactions").drop("_promoted_at")
+    table = ClusteredTable(spark, new_work_dir(spark, "extend_clustered_transactions"), staged.schema,
+                           CLUSTER_KEYS["transactions"])
+    table.add_deliveries(staged)
+    table.add_deliveries(read_table(spark, data_dir, "raw_transactions"))
+    return table.read()
+
+
+_CLUSTERED_COLUMNS = ", ".join([*columns(TRANSACTIONS), FILE_COL])
+EXTENDED_TRANSACTIONS_SQL = f"""
+SELECT {_CLUSTERED_COLUMNS} FROM staged_transactions
+UNION ALL SELECT {_CLUSTERED_COLUMNS} FROM raw_transactions
+WHERE _file NOT IN (SELECT _file FROM staged_transactions)
+"""

@@ -23,16 +23,12 @@ from bankflow.schemas import FILE_COL
 BUCKETS = 64
 
 
-class StagedTable:
-    """Rows of ``schema`` under ``path``, in buckets by ``key``; one writer at a time.
+class CommittedTable:
+    """Rows of ``schema`` under ``path``, as the newest commit record names them; one writer at a time."""
 
-    A table keeps the number of buckets it began with.  About a hundred times
-    as many rows fit well if ``buckets`` is a hundred times as large.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = BUCKETS):
-        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
-        self._new = {"version": 0, "buckets": buckets, "parts": {}, "files": [], "progress": {}}
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._new = {"version": 0, "parts": {}, "files": [], "progress": {}}
 
     def _path(self, name: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
@@ -59,6 +55,39 @@ class StagedTable:
         if files.exists(final) or not files.rename(hidden, final):
             raise OSError(f"{final} exists: another run has changed the table")
 
+    def _commit(self, state: dict, parts: dict, files: DataFrame | None, progress: dict[str, int] | None = None) -> None:
+        """Record new parts, the raw files that came with them, and the last batch of a stream."""
+        lists = list(state["files"])
+        if files is not None:
+            lists.append(f"files/{uuid.uuid4().hex}")
+            files.select(FILE_COL).distinct().write.parquet(f"{self.path}/{lists[-1]}")
+        self._record(state | {"version": state["version"] + 1, "parts": parts, "files": lists,
+                              "progress": state["progress"] | (progress or {})})
+
+    def files(self) -> DataFrame:
+        """Names of the raw files whose rows the table holds."""
+        folders = [f"{self.path}/{folder}" for folder in self.state()["files"]]
+        schema = f"{FILE_COL} string"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def truncate(self) -> None:
+        """Empty the table; the raw files it held count as pending again."""
+        state = self.state()
+        self._record(state | {"version": state["version"] + 1, "parts": {}, "files": []})
+
+
+class StagedTable(CommittedTable):
+    """A table in buckets by ``key``.
+
+    It keeps the number of buckets it began with.  About a hundred times
+    as many rows fit well if ``buckets`` is a hundred times as large.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = BUCKETS):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self._new["buckets"] = buckets
+
     def bucket(self) -> F.Column:
         """The bucket of a row."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.state()["buckets"])).cast("int")
@@ -79,12 +108,6 @@ class StagedTable:
         """The table's rows, or those of some buckets."""
         return self.read_folders(self.folders(buckets=buckets))
 
-    def files(self) -> DataFrame:
-        """Names of the raw files whose rows the table holds."""
-        folders = [f"{self.path}/{folder}" for folder in self.state()["files"]]
-        schema = f"{FILE_COL} string"
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-
     def change(self, rows: DataFrame, replaced: Iterable[int] = (), files: DataFrame | None = None,
                progress: dict[str, int] | None = None) -> None:
         """Add rows to the table, in place of all rows of the buckets ``replaced``.
@@ -101,14 +124,4 @@ class StagedTable:
         store, written = self._path(f"rows/{folder}/_bucket=*")
         for name in sorted(status.getPath().getName() for status in store.globStatus(written) or []):
             parts.setdefault(name.split("=")[1], []).append(f"rows/{folder}/{name}")
-        lists = list(state["files"])
-        if files is not None:
-            files.select(FILE_COL).distinct().write.parquet(f"{self.path}/files/{folder}")
-            lists.append(f"files/{folder}")
-        self._record(state | {"version": state["version"] + 1, "parts": parts, "files": lists,
-                              "progress": state["progress"] | (progress or {})})
-
-    def truncate(self) -> None:
-        """Empty the table; the raw files it held count as pending again."""
-        state = self.state()
-        self._record(state | {"version": state["version"] + 1, "parts": {}, "files": []})
+        self._commit(state, parts, files, progress)

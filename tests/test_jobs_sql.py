@@ -55,6 +55,7 @@ CASES = [
     (promotions.reconcile_staging, promotions.RECONCILED_STAGING_SQL),
     (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
     (staging.truncate_staging, staging.TRUNCATED_STAGING_SQL),
+    (layout.extend_clustered_transactions, layout.EXTENDED_TRANSACTIONS_SQL),
     (layout.cluster_transactions, layout.CLUSTERED_SQL["transactions"]),
     (layout.cluster_accounts, layout.CLUSTERED_SQL["accounts"]),
     (layout.cluster_customers, layout.CLUSTERED_SQL["customers"]),
