@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.plans import customers, feeds, governance, layout, scoring, staging, synthetic
+from bankflow.plans import customers, feeds, governance, layout, profiles, promotions, scoring, staging, synthetic
 
-PLAN_MODULES = (scoring, customers, staging, governance, layout, feeds, synthetic)
+PLAN_MODULES = (scoring, customers, staging, profiles, promotions, governance, layout, feeds, synthetic)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
