@@ -12,17 +12,21 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
-from bankflow.llm.tokens import slices
+from bankflow.llm.tokens import WHITE, slices
 
 CACHED_CHUNKS = 500_000
-_CHUNK = re.compile("[^ \t\n\r]+")
+WORD_END = "\n"  # marks fragments that end a word; none holds white space
+_CHUNK = re.compile(f"[^{WHITE}]+")
 
 
 class FragmentEncoder:
@@ -30,8 +34,6 @@ class FragmentEncoder:
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
@@ -42,38 +44,42 @@ class FragmentEncoder:
         self.inner = Tokenizer.from_str(json.dumps(bare | {"model": model | {"end_of_word_suffix": None}}))
         self.together = {token[i:i + 2] for token in (t.removesuffix(ending) for t in model["vocab"])
                          for i in range(len(token) - 1)}
-        self.added = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in spec["added_tokens"]}
+        self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in spec["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.find_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})" if self.added else "(?!)")
         self.known: dict[str, bytes] = {}
 
     def fragments(self, word: str) -> list[str]:
         """Cut a word wherever the vocabulary never has both neighbours in one token."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.together]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.together]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+
+    def _words(self, texts: list[str]) -> Iterator[tuple[int, str]]:
+        """The words of texts without white space, each with the place of its text."""
+        spaced = self.tokenizer.normalizer.normalize_str(" ".join(texts))
+        words = self.tokenizer.pre_tokenizer.pre_tokenize_str(spaced)
+        ends = np.cumsum([len(text) + 1 for text in spaced.split(" ")])
+        return zip(np.searchsorted(ends, [start for _, (start, _) in words], "right").tolist(), (word for word, _ in words))
 
     def _learn(self, chunks: list[str]) -> None:
         """Put the ids of new chunks (texts without white space) into the table."""
-        normalize, words_of = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
-        plans, inner, last = [], {}, {}
-        for chunk in chunks:
-            plan = []
-            for part in self.find_added.split(chunk):
-                if part in self.added:
-                    plan.append((self.added, part))
-                    continue
-                for word, _ in words_of(normalize(part)) if part else ():
-                    *before, end = self.fragments(word)
-                    plan += [(inner, fragment) for fragment in before]
-                    plan.append((last, end))
-            for table, fragment in plan:
-                table.setdefault(fragment, b"")
-            plans.append(plan)
-        for table, tokenizer in ((inner, self.inner), (last, self.last)):
-            for fragment, encoded in zip(list(table), tokenizer.encode_batch_fast(list(table), add_special_tokens=False)):
-                table[fragment] = np.array(encoded.ids, "<u4").tobytes()
-        for chunk, plan in zip(chunks, plans):
-            self.known[chunk] = b"".join([table[fragment] for table, fragment in plan])
+        parts = [[part for part in self.find_added.split(chunk) if part] for chunk in chunks]
+        texts = list({part for found in parts for part in found} - self.added.keys())
+        plans: list[list[str]] = [[] for _ in texts]
+        inner: set[str] = set()
+        for place, word in self._words(texts):
+            *before, last = self.fragments(word)
+            inner.update(before)
+            plans[place] += [*before, last + WORD_END]
+        last = {fragment for plan in plans for fragment in plan if fragment[-1] == WORD_END}
+        ids = self._encode(self.inner, list(inner), "") | self._encode(self.last, [x[:-1] for x in last], WORD_END)
+        known = self.added | {text: b"".join([ids[x] for x in plan]) for text, plan in zip(texts, plans)}
+        self.known.update((chunk, b"".join([known[part] for part in found])) for chunk, found in zip(chunks, parts))
+
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, fragments: list[str], mark: str) -> dict[str, bytes]:
+        encoded = tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        return {fragment + mark: array("I", found.ids).tobytes() for fragment, found in zip(fragments, encoded)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers, without tokens added around it."""
