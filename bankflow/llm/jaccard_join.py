@@ -171,6 +171,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+@lru_cache(maxsize=1 << 16)
 def spared(size: int, parity: int, percent: int) -> int:
     """How many signatures of a set are not needed to find its similar sets in one of its bands.
 
@@ -226,7 +227,7 @@ def _bucket_rows(signature: np.ndarray, node: np.ndarray, first_is_large: bool)
     for step in range(1, SMALL_BUCKET):
         near = (signature[step:] == signature[:-step]) & ~in_large[step:]
         pairs.append(np.stack([node[:-step][near], node[step:][near]]))
-    left, right = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    left, right = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
     nothing = np.zeros(in_large.sum(), np.int64)
     return pa.RecordBatch.from_arrays([
         pa.array(np.append(left, node[in_large])),
@@ -235,7 +236,11 @@ def _bucket_rows(signature: np.ndarray, node: np.ndarray, first_is_large: bool)
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """(left, right, bucket): all pairs of small buckets; of large ones the pairs with the first member, and the members."""
+    """(left, right, bucket): all pairs of small buckets; of large ones the pairs with the first member, and the members.
+
+    Each bucket has an order of its own, so near copies that share many buckets
+    are compared with many different members, and few groups are left in parts.
+    """
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature, node, hot = np.empty(0, np.int64), np.empty(0, np.int64), False
         for batch in batches:
@@ -253,7 +258,8 @@ def _candidates(signed: DataFrame) -> DataFrame:
         if len(node):
             yield _bucket_rows(signature, node, hot)
 
-    return (signed.repartition(partitions(signed), "signature").sortWithinPartitions("signature", "node")
+    order = F.col("node").bitwiseXOR(F.col("signature"))
+    return (signed.repartition(partitions(signed), "signature").sortWithinPartitions("signature", order)
             .mapInArrow(match, "left long, right long, bucket long"))
 
 
@@ -308,6 +314,35 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
     return both.mapInArrow(compare, "left long, right long")
 
 
+def _across(in_buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (left, right) that share a large bucket, but no root yet, and may be similar.
+
+    Near copies meet in hundreds of buckets.  So buckets with the same smallest
+    member are taken together, and each pair in them is met once.  Most members
+    have that one's root by now, so only the others look for partners.
+    """
+    @F.arrow_udf("int")
+    def unneeded(sizes: pa.Array, parities: pa.Array) -> pa.Array:
+        return pa.array([spared(size, parity, percent)
+                         for size, parity in zip(sizes.to_pylist(), parities.to_pylist())], pa.int32())
+
+    in_buckets = in_buckets.withColumn("parity", F.col("bucket").bitwiseAND(1))
+    bound = (in_buckets.groupBy("node", "parity").agg(F.count_distinct("bucket").alias("large")).join(sets, "node")
+             .where(F.col("large") > unneeded("n_shingles", "parity")).select("node", "parity"))
+    firsts = (in_buckets.groupBy("bucket")
+              .agg(F.min(F.struct("node", "root")).alias("first"), F.min("root").alias("a"), F.max("root").alias("b"))
+              .where("a < b").select("bucket", "first"))
+    apart = (in_buckets.join(bound, ["node", "parity"], "left_semi").join(firsts, "bucket")
+             .select("first", "node", "root").distinct()
+             .join(sets.select("node", "n_shingles", "sketch"), "node")
+             .select("first", "node", "root", "n_shingles", "sketch"))
+    return (apart.where("root != first.root").toDF("first", "left", "left_root", "left_size", "left_sketch")
+            .join(apart.toDF("first", "right", "right_root", "right_size", "right_sketch"), "first")
+            .where("left_root != right_root and (left < right or right_root = first.root)")
+            .where(may_be_similar(percent))
+            .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar texts: doc_id, n_shingles, component_id, row, root.
 
@@ -345,23 +380,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     in_buckets = (found.where("right is null").select("bucket", F.col("left").alias("node"))
                   .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-
-    @F.udf("int")
-    def unneeded(size: int, parity: int) -> int:
-        return spared(size, parity, percent)
-
-    parity = F.col("bucket").bitwiseAND(1)
-    in_large = in_buckets.groupBy("node", parity.alias("parity")).agg(F.count_distinct("bucket").alias("large"))
-    bound = (in_large.join(sets, "node").where(F.col("large") > unneeded("n_shingles", "parity"))
-             .select("node", "parity", "n_shingles", "sketch"))
-    in_buckets = in_buckets.withColumn("parity", parity).join(bound, ["node", "parity"])
-    split = in_buckets.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    apart = in_buckets.join(split.select("bucket"), "bucket").select("node", "bucket", "root", "n_shingles", "sketch")
-    across = (apart.toDF("left", "bucket", "left_root", "left_size", "left_sketch")
-              .join(apart.toDF("right", "bucket", "right_root", "right_size", "right_sketch"), "bucket")
-              .where("left < right and left_root != right_root").where(may_be_similar(percent))
-              .select("left", "right").distinct()
-              .join(pairs, ["left", "right"], "left_anti"))
+    across = _across(in_buckets, sets, percent).join(pairs, ["left", "right"], "left_anti")
     more = stored(_similar(across, docs, sets, words, percent), "links")
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
