@@ -39,6 +39,9 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising banner brea
 THREADS = frozenset("comment comments disqus related replies reply respond".split())
 SITE = frozenset(["banner", "masthead"])
 ARTICLES = frozenset(["article", "main"])
+# Marks that count on paragraphs and spans too, where others may just name a style.
+ADVERTS = frozenset("""ad ads advert adverts advertisement advertising newsletter promo promoted promotion signup sponsor
+    sponsored subscribe subscription""".split())
 _WORD = re.compile("[a-z]+")
 _CUT_OFF = re.compile("<[!/?a-zA-Z]")
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
@@ -56,14 +59,17 @@ class _Lines(HTMLParser):
         self.words: list[str] = []
         self.tags = self.linked = self.links = 0
         self.heading = 0
+        self.paragraph: tuple[int, ...] = ()  # number of the open paragraph, if it is marked
+        self.advert = 0  # open spans, from a marked one on
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text and not (self.open and self.open[-1][2]):
-            self.lines.append((text, self.tags, self.linked, tuple(n for _, n, _ in self.open), self.heading))
+            self.lines.append((text, self.tags, self.linked, (*(n for _, n, _ in self.open), *self.paragraph),
+                               self.heading))
         if text:
             self.tags = 0
-        self.words, self.linked = [], 0
+        self.words, self.linked, self.paragraph, self.advert = [], 0, (), 0
 
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if self.open and self.open[-1][2] or tag in OTHER:
@@ -94,6 +100,12 @@ class _Lines(HTMLParser):
                 self.marks[len(self.names) - 1] = marks
         elif tag == "a":
             self.links = 1
+        elif tag == "span":
+            self.advert += bool(self.advert or self._marks(tag, attrs) & ADVERTS)
+        elif tag == "p" and (marks := self._marks(tag, attrs) & ADVERTS):
+            self.paragraph = (len(self.names),)
+            self.marks[len(self.names)] = marks
+            self.names[len(self.names)] = tag
         if tag in ("h1", "h2"):
             self.heading = int(tag[1])
 
@@ -112,6 +124,8 @@ class _Lines(HTMLParser):
                 del self.open[at:]
         elif tag == "a":
             self.links = 0
+        elif tag == "span":
+            self.advert = max(0, self.advert - 1)
         if tag in ("h1", "h2"):
             self.heading = 0
 
@@ -122,6 +136,8 @@ class _Lines(HTMLParser):
             return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
+        if self.advert:
+            return
         self.words.append(data)
         self.linked += len(data) * self.links
 
@@ -229,7 +245,12 @@ def main_text(html: str | None) -> str:
             behind = [i for i in kept if best not in lines[i][3]]
             if any(lines[i][4] or best not in around and prose[i] and 2 * lines[i][2] < len(lines[i][0]) for i in behind):
                 break
-        kept = [i for i in kept if len(lines[i][3]) > depth and lines[i][3][depth] == best]
+        chosen = {best}
+        if page.names[best] == "article":  # others beside it count if they have a title and prose too
+            beside = [i for i in kept if len(lines[i][3]) > depth and page.names[lines[i][3][depth]] == "article"]
+            chosen |= ({lines[i][3][depth] for i in beside if lines[i][4]}
+                       & {lines[i][3][depth] for i in beside if prose[i] and not lines[i][4]})
+        kept = [i for i in kept if len(lines[i][3]) > depth and lines[i][3][depth] in chosen]
         depth += 1
         if page.names[best] == "article":
             return "\n\n".join(lines[i][0] for i in kept)
