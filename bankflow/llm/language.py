@@ -108,7 +108,7 @@ def fit_languages(labelled: DataFrame, reject_share: float = 0.7) -> LanguageMod
     """Learn from the columns ``text`` and ``lang``; rows with a null in either don't count.
 
     Document frequencies come from all rows.  Centroids come from about
-    ``SAMPLE_PER_LANGUAGE`` rows of each language, chosen by a hash of the text.
+    ``SAMPLE_PER_LANGUAGE`` distinct texts of each language, chosen by a hash of the text.
     The least cosine is ``reject_share`` times that of the most remote hundredth
     of the language's sample of like length, as new texts lie further away.
     """
@@ -135,10 +135,10 @@ def fit_languages(labelled: DataFrame, reject_share: float = 0.7) -> LanguageMod
         least = least_cosines((vectors @ centres.T).max(axis=1), lengths) * reject_share
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres), "least": [least] * len(centres)})
 
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("size"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = (rows.join(F.broadcast(sizes), "lang").where(draw * F.col("size") < SAMPLE_PER_LANGUAGE))
-    found = (sample.select("lang", "text").groupBy("lang")
+    sample = rows.join(F.broadcast(sizes), "lang").where(draw * F.col("size") < SAMPLE_PER_LANGUAGE)
+    found = (sample.select("lang", "text").distinct().groupBy("lang")
              .applyInPandas(centroids, "lang string, centroid array<double>, least array<double>")
              .toPandas().sort_values("lang", kind="stable"))
     stacked = np.array(found["centroid"].tolist()).reshape(-1, FEATURES)

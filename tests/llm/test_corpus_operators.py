@@ -330,3 +330,32 @@ def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).select(F.col("id").alias("left"), (F.col("id") - 1).alias("right"))
     found = components.connected_components(links.unionByName(spark.createDataFrame([(100, 90)], "left long, right long")))
     assert {(r["node"], r["root"]) for r in found.collect()} == {*[(i, 0) for i in range(1, 60)], (100, 90)}
+
+
+PROSE = "The river rose for three days, and nobody in the lower town could remember anything like it before."
+
+
+@pytest.mark.parametrize("advert", ['<p class="newsletter-signup">Get our letter, every day, in your own mail box.</p>',
+                                    '<p class="ad">Buy <b>two</b> boats', '<p><span class="advert">Buy <span>a</span> boat</span></p>'])
+def test_adverts_in_paragraphs_and_spans_are_left_out(advert):
+    page = f"<body><main><article><h1>Flood</h1><p>{PROSE}</p>{advert}<p>{PROSE}</p></article></main></body>"
+    assert page_text.main_text(page) == f"Flood\n\n{PROSE}\n\n{PROSE}"
+
+
+def test_paragraphs_that_all_carry_a_mark_are_the_article():
+    page = f'<body><div><h1>Flood</h1><p class="promo">{PROSE}</p><p class="promo">{PROSE}</p></div></body>'
+    assert page_text.main_text(page) == f"Flood\n\n{PROSE}\n\n{PROSE}"
+
+
+def test_all_titled_articles_of_a_page_stay():
+    parts = [f"<article><h2>{name}</h2>{f'<p>{PROSE}</p>' * n}</article>" for name, n in (("One", 3), ("Two", 1))]
+    text = page_text.main_text(f"<body><main>{''.join(parts)}</main></body>")
+    assert text.split("\n\n") == ["One", PROSE, PROSE, PROSE, "Two", PROSE]
+
+
+def test_a_large_group_of_copies_counts_once_in_the_language_sample(spark):
+    rows = [("the same words again", "en")] * 10_000 + [(f"the river {i} and the town", "en") for i in range(50)]
+    copies = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_languages(copies)
+    few = language.fit_languages(copies.distinct())
+    assert model.languages == few.languages and len(model.centroids) == len(few.centroids)
