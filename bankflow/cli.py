@@ -17,9 +17,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankflow.plans import customers, feeds, governance, layout, profiles, promotions, scoring, staging, synthetic
+from bankflow.plans import (activity, customers, feeds, governance, groups, layout, profiles, promotions, quality, scoring,
+                            staging, synthetic)
 
-PLAN_MODULES = (scoring, customers, staging, profiles, promotions, governance, layout, feeds, synthetic)
+PLAN_MODULES = (scoring, activity, customers, groups, staging, profiles, promotions, quality, governance, layout, feeds,
+                synthetic)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

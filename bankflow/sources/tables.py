@@ -69,6 +69,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/bankflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, so that a lost executor costs a read, not the work before."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write committed (they hold a ``_SUCCESS`` marker), sorted.
 

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from bankflow.plans import customers, feeds, governance, layout, profiles, promotions, scoring, staging
+from bankflow.plans import (activity, customers, feeds, governance, groups, layout, profiles, promotions, quality, scoring,
+                            staging)
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -53,6 +54,9 @@ CASES = [
     (promotions.promotion_backlog, promotions.PROMOTION_BACKLOG_SQL),
     (promotions.pending_feed_changes, promotions.PENDING_FEED_CHANGES_SQL),
     (promotions.reconcile_staging, promotions.RECONCILED_STAGING_SQL),
+    (quality.validate_feeds, quality.VALIDATED_FEEDS_SQL),
+    (activity.transactions_with_customer_then, activity.TRANSACTIONS_WITH_CUSTOMER_THEN_SQL),
+    (groups.linked_customers, groups.LINKED_CUSTOMERS_SQL),
     (customers.watchlist_name_screening, customers.WATCHLIST_SCREENING_SQL),
     (staging.truncate_staging, staging.TRUNCATED_STAGING_SQL),
     (layout.extend_clustered_transactions, layout.EXTENDED_TRANSACTIONS_SQL),
