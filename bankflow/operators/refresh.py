@@ -12,22 +12,25 @@ from bankflow.schemas import FILE_COL, LOADED_AT, PROMOTED_AT
 from bankflow.sources.staged import StagedTable
 
 
-def refresh(table: StagedTable, raw: DataFrame, cleanse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
-    """Promote the raw rows of files that the table lacks, and cleanse the whole table, as one change.
+def refresh(table: StagedTable, raw: DataFrame, cleanse: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+    """Promote the raw rows of files that the table lacks, and cleanse the whole table if asked to, as one change.
 
     New rows are added beside the others.  Of the rows already there, only
     buckets that hold a row which ``cleanse`` alters are written again.
     Returns whether anything changed.
     """
     pending = raw.join(table.files(), FILE_COL, "left_anti")
-    current, names = table.read(), table.schema.names
-    cleansed = cleanse(current.withColumn("_before", F.struct(*names)))
-    altered = cleansed.where(~F.col("_before").eqNullSafe(F.struct(*names))).select(table.bucket().alias("bucket"))
-    buckets = [row["bucket"] for row in altered.distinct().collect()]
+    names, buckets = table.schema.names, []
+    if cleanse:
+        cleansed = cleanse(table.read().withColumn("_before", F.struct(*names)))
+        altered = cleansed.where(~F.col("_before").eqNullSafe(F.struct(*names))).select(table.bucket().alias("bucket"))
+        buckets = [row["bucket"] for row in altered.distinct().collect()]
     if not buckets and pending.isEmpty():
         return False
-    new = pending.withColumn(PROMOTED_AT, F.current_timestamp().cast("timestamp_ntz")).select(*names)
-    table.change(cleanse(table.read(buckets).unionByName(new)), replaced=buckets, files=pending)
+    rows = pending.withColumn(PROMOTED_AT, F.current_timestamp().cast("timestamp_ntz")).select(*names)
+    if cleanse:
+        rows = cleanse(table.read(buckets).unionByName(rows))
+    table.change(rows, replaced=buckets, files=pending)
     return True
 
 
