@@ -1,21 +1,16 @@
 """Daily transaction totals that follow corrections.
 
-Spark's state store keeps the current version of every transaction.  When a
-newer one arrives, the old amount is taken out of its group and the new one
-put into its own, so late rows and corrections cost no more than others.  The
+A narrow table keeps the current version of every transaction.  When newer
+ones arrive, the old amounts are taken out of their groups and the new ones put
+into their own, so late rows and corrections cost no more than others.  The
 totals are a small table, written again with every batch.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from bankflow.functions.rules import risk_level
@@ -23,69 +18,51 @@ from bankflow.schemas import FILE_COL, LOADED_AT
 from bankflow.sources.staged import StagedTable
 from bankflow.streaming import FILES_PER_TRIGGER
 from bankflow.streaming.promote import raw_stream
+from bankflow.streaming.upserts import COMPACT_EVERY, LatestVersionTable
 
 GROUPS = ["transaction_day", "currency", "risk_level"]
 # Decimals make sums exact, so that what is taken out leaves no remainder.  Amounts
 # that a decimal can't hold are counted: those that are no number, and those from this size up or down.
 LARGEST = 1e20
-HUGE = 1.7e308  # stands for infinity, which JSON lacks
 SUMS = {"transaction_count": "long", "amounts": "long", "total": "decimal(38,12)", "nans": "long", "above": "long",
         "below": "long"}
-# A version as values that sort in its order: texts begin with "=", so a null, as an empty text, comes first.
-VERSION = "loaded string, file string, kind int, amount double, moment string, currency string"
-
-
-def _sortable(column: str) -> F.Column:
-    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+# What decides which version of a transaction is current, most important first.
+VERSION = [LOADED_AT, FILE_COL, "amount", "transaction_date", "currency"]
 
 
-def _order(version: str) -> list:
-    return list(json.loads(version).values())
+def versions_table(spark: SparkSession, path: str) -> LatestVersionTable:
+    """The current version of each transaction, as far as totals need it.
 
-
-def replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The newest version of a transaction and the one it replaces, if that changes.
-
-    Versions are JSON texts: one text column costs a twentieth of six columns, for groups of a row or two.
+    Keys are ids behind a "="; all transactions without an id count as one.
     """
-    replaced = state.get[0] if state.exists else None
-    newest = max((version for frame in frames for version in frame["version"].tolist()), key=_order)
-    if replaced is None or _order(newest) > _order(replaced):
-        state.update((newest,))
-        yield pd.DataFrame({"newest": [newest], "replaced": [replaced]})
+    return LatestVersionTable(spark, path, "key", StructType.fromDDL(
+        f"key string, {LOADED_AT} timestamp_ntz, {FILE_COL} string, amount double, transaction_date timestamp_ntz, "
+        "currency string"))
 
 
-def version_moves(raw: DataFrame) -> DataFrame:
+def version_moves(newest: DataFrame, current: DataFrame) -> DataFrame:
     """The columns of ``VERSION`` and a sign: 1 for versions that begin to count, -1 for those that no longer do."""
-    amount = F.col("amount")
-    kind = F.when(amount.isNull(), 0).when(F.isnan(amount), 2).otherwise(1)
-    version = F.struct(
-        _sortable(LOADED_AT).alias("loaded"), _sortable(FILE_COL).alias("file"), kind.alias("kind"),
-        F.when(kind == 1, F.greatest(F.least(amount, F.lit(HUGE)), F.lit(-HUGE))).otherwise(0.0).alias("amount"),
-        _sortable("transaction_date").alias("moment"), _sortable("currency").alias("currency"))
-    changed = raw.select("transaction_id", F.to_json(version).alias("version")).groupBy(
-        "transaction_id").applyInPandasWithState(replace_version, "newest string, replaced string", "version string",
-                                                 "update", GroupStateTimeout.NoTimeout)
+    version = F.struct(*VERSION)
+    changed = (newest.select("key", version.alias("newest")).join(current.select("key", version.alias("replaced")), "key", "left")
+               .where(F.col("replaced").isNull() | (F.col("newest") > F.col("replaced"))))
     signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("newest").alias("version")),
                      F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("version")))
-    return (changed.select(F.inline(signed)).where("version is not null")
-            .select("sign", F.from_json("version", VERSION).alias("version")).select("sign", "version.*"))
+    return changed.select(F.inline(signed)).where("version is not null").select("sign", "version.*")
 
 
 def _group_sums(moves: DataFrame) -> DataFrame:
     """What signed versions add to each group."""
-    sign, kind, amount = F.col("sign").cast("long"), F.col("kind"), F.col("amount")
-    held = (kind == 1) & (F.abs(amount) < LARGEST)
-    value = F.when(kind == 1, amount).when(kind == 2, F.lit(float("nan")))
+    sign, amount = F.col("sign").cast("long"), F.col("amount")
+    is_nan = F.isnan(amount)
+    held = ~is_nan & (F.abs(amount) < LARGEST)
     return moves.select(
-        F.substring("moment", 2, 10).try_cast("date").alias("transaction_day"),
-        F.when(F.col("currency") != "", F.expr("substring(currency, 2)")).alias("currency"),
-        risk_level(value).alias("risk_level"), sign.alias("transaction_count"),
-        F.when(kind > 0, sign).otherwise(0).alias("amounts"),
+        F.col("transaction_date").cast("date").alias("transaction_day"), "currency",
+        risk_level(amount).alias("risk_level"), sign.alias("transaction_count"),
+        F.when(amount.isNotNull(), sign).otherwise(0).alias("amounts"),
         F.when(held, sign * F.when(held, amount).cast("decimal(38,12)")).cast("decimal(38,12)").alias("total"),
-        F.when(kind == 2, sign).otherwise(0).alias("nans"),
-        F.when((kind == 1) & (amount >= LARGEST), sign).otherwise(0).alias("above"),
-        F.when((kind == 1) & (amount <= -LARGEST), sign).otherwise(0).alias("below"))
+        F.when(is_nan, sign).otherwise(0).alias("nans"),
+        F.when(~is_nan & (amount >= LARGEST), sign).otherwise(0).alias("above"),
+        F.when(~is_nan & (amount <= -LARGEST), sign).otherwise(0).alias("below"))
 
 
 def totals_table(spark: SparkSession, path: str) -> StagedTable:
@@ -95,25 +72,36 @@ def totals_table(spark: SparkSession, path: str) -> StagedTable:
     return StagedTable(spark, path, schema, "transaction_day", buckets=1)
 
 
+def add_transactions(table: StagedTable, versions: LatestVersionTable, batch: DataFrame, stream: str, batch_id: int,
+                     compact_every: int = COMPACT_EVERY) -> None:
+    """Bring the totals up to date with a batch of raw transactions.
+
+    Versions are written first, and the totals record the batch with their
+    change.  A batch that is run again compares itself with the versions before it, so it counts once.
+    """
+    if batch_id <= table.state()["progress"].get(stream, -1):
+        return
+    key = F.coalesce(F.concat(F.lit("="), "transaction_id"), F.lit("")).alias("key")
+    versions.append_changes(batch.select(key, *VERSION), batch_id)
+    newest = versions.read_changes(batch_id)
+    moves = version_moves(newest, versions.read(before=batch_id, last=batch_id - 1, among=newest))
+    sums = table.read().unionByName(_group_sums(moves)).groupBy(*GROUPS).agg(
+        *[F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()])
+    table.change(sums.where("transaction_count > 0"), replaced=[0], progress={stream: batch_id})
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        versions.compact(batch_id)
+
+
 def start_daily_totals(spark: SparkSession, raw_dir: str, totals_dir: str, checkpoint_dir: str,
                        trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
-    """Keep the totals up to date as raw transactions land.
+    """Keep the totals up to date as raw transactions land; current versions are kept under ``totals_dir`` too."""
+    table, versions = totals_table(spark, totals_dir), versions_table(spark, f"{totals_dir.rstrip('/')}/versions")
 
-    Large tables need the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``), which keeps versions on disk.
-    """
-    table = totals_table(spark, totals_dir)
-
-    def add(moves: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.state()["progress"].get(checkpoint_dir, -1):
-            moves.write.format("noop").mode("overwrite").save()  # counted before a restart; the state still needs it
-            return
-        sums = table.read().unionByName(_group_sums(moves)).groupBy(*GROUPS).agg(
-            *[F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()])
-        table.change(sums.where("transaction_count > 0"), replaced=[0], progress={checkpoint_dir: batch_id})
-
-    return (version_moves(raw_stream(spark, raw_dir, "transactions", max_files_per_trigger))
-            .writeStream.foreachBatch(add).outputMode("update")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_transactions(table, versions, batch, checkpoint_dir, batch_id)
+
+    return (raw_stream(spark, raw_dir, "transactions", max_files_per_trigger)
+            .writeStream.foreachBatch(add)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start())

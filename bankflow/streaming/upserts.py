@@ -51,20 +51,28 @@ class LatestVersionTable:
         nulls = rows.where(F.col(self.key).isNull()).select(*[f.name for f in self.schema.fields])
         latest.unionByName(nulls).write.mode("overwrite").parquet(self._folder("changes", batch_id))
 
-    def read(self, order=(LOADED_AT, FILE_COL), before: int | None = None) -> DataFrame:
+    def read_changes(self, batch_id: int) -> DataFrame:
+        """The rows that one batch appended."""
+        return self.spark.read.schema(self.schema).parquet(self._folder("changes", batch_id))
+
+    def read(self, order=(LOADED_AT, FILE_COL), before: int | None = None, last: int | None = None,
+             among: DataFrame | None = None) -> DataFrame:
         """The current rows: latest per key over the last base and the committed changes after it.
 
         Only folders whose write committed are read, so a batch that failed
         half-way (and will be replayed into the same folder) is never seen.
-        With ``before``, only bases of earlier batches count.
+        With ``before``, only bases of earlier batches count, with ``last`` only
+        changes up to that batch, and with ``among`` only keys that those rows have.
         """
         bases = [b for b in self._committed("base") if before is None or b < before]
         since = bases[-1] if bases else -1
         folders = ([self._folder("base", since)] if bases else []) + [
-            self._folder("changes", b) for b in self._committed("changes") if b > since]
+            self._folder("changes", b) for b in self._committed("changes") if b > since and (last is None or b <= last)]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if among is not None:
+            rows = rows.join(among.select(self.key), self.key, "left_semi")
         names = self.schema.names
         keyed = versions.latest_per_key(rows, self.key, order, output=names)
         return keyed.unionByName(rows.where(F.col(self.key).isNull()).select(*names))

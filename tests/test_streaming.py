@@ -161,3 +161,20 @@ def test_feeds_promote_independently(spark, tmp_path):
     promote.promote_feeds(spark, folders)
     assert promote.read_staging(spark, folders["transactions"][1], "transactions").count() == 10
     assert promote.read_staging(spark, folders["watchlists"][1], "watchlists").count() == 1
+
+
+def test_totals_count_an_interrupted_batch_once(spark, tmp_path):
+    # Made-up transactions; the second batch corrects t0 to t9 and is run again after its versions were written.
+    batches = [spark.createDataFrame(_tx_rows(0, 15, dt.datetime(2025, 1, 2), "f1"), raw_schema("transactions")),
+               spark.createDataFrame(_tx_rows(15, 10, dt.datetime(2025, 1, 3), "f2"), raw_schema("transactions"))]
+    table = totals.totals_table(spark, str(tmp_path / "totals"))
+    versions_kept = totals.versions_table(spark, str(tmp_path / "versions"))
+    totals.add_transactions(table, versions_kept, batches[0], "s", 0, compact_every=1)
+    key = F.concat(F.lit("="), "transaction_id").alias("key")
+    versions_kept.append_changes(batches[1].select(key, *totals.VERSION), 1)
+    for _ in range(2):
+        totals.add_transactions(table, versions_kept, batches[1], "s", 1, compact_every=1)
+    got = totals.read_daily_totals(spark, str(tmp_path / "totals")).agg(F.sum("transaction_count"), F.sum("total_amount")).first()
+    amounts = [row[3] or 0 for row in _tx_rows(10, 15, dt.datetime(2025, 1, 3), "f")]
+    assert tuple(got) == (15, sum(amounts))
+    assert versions_kept.read().count() == 15
