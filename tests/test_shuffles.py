@@ -28,6 +28,15 @@ def entities(spark, rows):
     return spark.createDataFrame(rows, "entity_id string, entity_name string, risk_category string")
 
 
+def test_only_pairs_with_several_names_are_grouped(spark):
+    customers = people(spark, [("c1", "Ann", "Lee", 1), ("c1", "Ann", "Ray", 2), ("c2", "Ann", "Lee", 1), ("c3", "Bo", "Z", 1)])
+    found = screening.watchlist_name_screening(customers, entities(spark, [
+        ("e1", "ann lee", "Low"), ("e1", "Ann  Ray", "Medium"), ("e2", "ANN LEE", None), ("e3", "Cy", "High")]))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("c1", "e1", "Medium"), ("c1", "e2", None), ("c2", "e1", "Low"), ("c2", "e2", None)], key=str)
+    assert plan(found).startswith("Union")
+
+
 def test_sketches_tell_large_sets_apart():
     draw = np.random.default_rng(1)
     sets = draw.integers(0, 1 << 63, 6000).astype(np.uint64)
