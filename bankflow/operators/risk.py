@@ -23,8 +23,9 @@ def customer_risk_profile(tx: DataFrame, customers: DataFrame, watchlists: DataF
     record.
 
     The transaction figures aggregate partially before the shuffle, so a
-    customer holding a large share of rows costs one row per task; the name
-    match is an equi-join on the normalised name of deduplicated sides.
+    customer holding a large share of rows costs one row per task.  Entities
+    are counted for each name before they meet customers, who have one name
+    each, so a name that many of both share makes no pairs.
     """
     figures = (tx.where(F.col("customer_id").isNotNull())
                .groupBy("customer_id")
@@ -38,7 +39,7 @@ def customer_risk_profile(tx: DataFrame, customers: DataFrame, watchlists: DataF
     names = customer_full_name(latest_per_key(customers, "customer_id")).where(F.col("name_key").isNotNull())
     entities = (watchlists.select("entity_id", normalise_name("entity_name").alias("name_key"))
                 .where(F.col("name_key").isNotNull()).distinct())
-    hits = (names.join(entities, "name_key").groupBy("customer_id")
-            .agg(F.count_distinct("entity_id").alias("watchlist_hits")))
+    hits = (names.join(entities.groupBy("name_key").agg(F.count("entity_id").alias("watchlist_hits")), "name_key")
+            .select("customer_id", "watchlist_hits"))
     return (figures.join(hits, "customer_id", "left")
             .withColumn("watchlist_hits", F.coalesce(F.col("watchlist_hits"), F.lit(0).cast("bigint"))))

@@ -37,6 +37,16 @@ def test_only_pairs_with_several_names_are_grouped(spark):
     assert plan(found).startswith("Union")
 
 
+def test_entities_are_counted_before_they_meet_customers(spark):
+    tx = spark.createDataFrame([("c1", 5.0, True, None), ("c2", None, None, None)],
+                               "customer_id string, amount double, is_flagged boolean, transaction_date timestamp_ntz")
+    customers = people(spark, [("c1", "Ann", "Lee", 1), ("c2", "Bo", "Z", 1)])
+    found = risk.customer_risk_profile(tx, customers, entities(spark, [("e1", "ann lee", "Low"), ("e1", "Ann Lee", "High"),
+                                                                      ("e2", "ANN LEE", None)]))
+    assert {r["customer_id"]: r["watchlist_hits"] for r in found.collect()} == {"c1": 2, "c2": 0}
+    assert "count(distinct" not in found._jdf.queryExecution().analyzed().toString().lower()
+
+
 def test_sketches_tell_large_sets_apart():
     draw = np.random.default_rng(1)
     sets = draw.integers(0, 1 << 63, 6000).astype(np.uint64)
