@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "is_flagged"
+# Training goes over all rows for every level of a tree; a task holds and reads about this many.
+ROWS_PER_TASK = 200_000
 
 CATEGORICAL = ["channel_key", "type_key", "category_key", "currency_key", "country_key"]
 NUMERIC = ["amount_value", "amount_missing", "hour", "day_of_week", "day_of_month"]
@@ -67,9 +69,22 @@ def pipeline(rows: DataFrame, seed: int = 42) -> Pipeline:
     return Pipeline(stages=[indexer, assembler, gbt])
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """The rows in parts of about ``ROWS_PER_TASK``, if they are more than that.
+
+    Files compress transactions well, so one part of a file can hold millions.
+    Rows are dealt by their values, so every run deals them alike.
+    """
+    count = rows.count()
+    if count <= ROWS_PER_TASK:
+        return rows
+    parts = max(-(-count // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *rows.columns)
+
+
 def train(tx: DataFrame, seed: int = 42) -> PipelineModel:
     """Fit on labelled rows that are not held out."""
-    rows = features(training_rows(tx.where(F.col(LABEL).isNotNull())))
+    rows = dealt(features(training_rows(tx.where(F.col(LABEL).isNotNull()))))
     return pipeline(rows, seed).fit(rows.withColumn("label", F.col(LABEL).cast("double")))
 
 

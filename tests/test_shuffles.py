@@ -47,6 +47,12 @@ def test_entities_are_counted_before_they_meet_customers(spark):
     assert "count(distinct" not in found._jdf.queryExecution().analyzed().toString().lower()
 
 
+def test_training_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fraud_model, "ROWS_PER_TASK", 100)
+    assert fraud_model.dealt(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == 10
+    assert fraud_model.dealt(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == 1
+
+
 def test_sketches_tell_large_sets_apart():
     draw = np.random.default_rng(1)
     sets = draw.integers(0, 1 << 63, 6000).astype(np.uint64)
