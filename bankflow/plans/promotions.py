@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.operators.changes import pending_changes
@@ -40,11 +40,19 @@ PROMOTION_BACKLOG_SQL = " UNION ALL ".join(
     for feed in FEED_SCHEMAS)
 
 
+def _content(columns: list[str]) -> Column:
+    """A hash of 128 bits over all values of a row, with null equal to null, NaN to NaN and -0.0 to 0.0."""
+    # Nulls leave a hash as it is, so which columns are null is hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    return F.struct(F.xxhash64(nulls, *columns), F.xxhash64(F.lit("again"), *reversed(columns), nulls))
+
+
 def pending_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pending raw row of all feeds, marked NEW, CHANGED or UNCHANGED against its staging table.
 
     The pending rows of each feed, with all raw columns, are also offered as
-    the temporary view ``pending_<feed>``.  Looking consumes nothing.
+    the temporary view ``pending_<feed>``.  Looking consumes nothing.  Rows
+    are compared by hashes of their values, so staging tables are not shuffled whole.
     """
     parts = []
     for feed, schema in FEED_SCHEMAS.items():
@@ -52,13 +60,13 @@ def pending_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         pending = pending_changes(raw, staged)
         pending.createOrReplaceTempView(f"pending_{feed}")
         business = columns(schema)
-        known = staged.select(F.col(business[0]).alias("known")).distinct()
-        same = staged.select(*[F.col(c).alias(f"same_{c}") for c in business], F.lit(True).alias("is_same")).distinct()
-        equal = [pending[c].eqNullSafe(same[f"same_{c}"]) for c in business]
-        change = F.when(F.col("is_same"), "UNCHANGED").when(F.col("known").isNull(), "NEW").otherwise("CHANGED")
-        parts.append(pending.join(known, pending[business[0]] == known["known"], "left").join(same, equal, "left")
-                     .select(F.lit(feed).alias("feed"), pending[business[0]].alias("record_id"),
-                             change.alias("change"), FILE_COL, LOADED_AT))
+        key = F.col(business[0]).alias("record_id")
+        known = staged.groupBy(key).agg(F.collect_set(_content(business)).alias("known"))
+        change = (F.when(F.array_contains("known", F.col("content")), "UNCHANGED")
+                  .when(F.col("known").isNull(), "NEW").otherwise("CHANGED"))
+        parts.append(pending.select(key, _content(business).alias("content"), FILE_COL, LOADED_AT)
+                     .join(known, "record_id", "left")
+                     .select(F.lit(feed).alias("feed"), "record_id", change.alias("change"), FILE_COL, LOADED_AT))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -47,6 +47,27 @@ def test_entities_are_counted_before_they_meet_customers(spark):
     assert "count(distinct" not in found._jdf.queryExecution().analyzed().toString().lower()
 
 
+def test_pending_rows_are_compared_by_hashes(spark, tmp_path):
+    # Made-up rows of all feeds, of which each has one column set besides its id.
+    for feed, schema in FEED_SCHEMAS.items():
+        names, number = columns(schema), next((f.name for f in schema.fields if f.dataType.typeName() == "double"), None)
+
+        def row(key, value, file):
+            values = dict.fromkeys(names) | {names[0]: key} | ({number: value} if number else {})
+            return (*values.values(), file, dt.datetime(2025, 1, 1))
+
+        raw = spark.createDataFrame([row("a", float("nan"), "new"), row("b", -0.0, "new"), row("c", 1.0, "new"), row("d", None, "new"),
+                                     row("x", 1.0, "old")], raw_schema(feed))
+        staged = spark.createDataFrame([row("a", float("nan"), "old"), row("b", 0.0, "old"), row("c", None, "old"), row("c", 2.0, "old")],
+                                       raw_schema(feed)).withColumnRenamed("_loaded_at", "_promoted_at")
+        raw.write.parquet(f"{tmp_path}/raw_{feed}.parquet")
+        staged.write.parquet(f"{tmp_path}/staged_{feed}.parquet")
+    found = promotions.pending_feed_changes(spark, str(tmp_path))
+    got = {r["record_id"]: r["change"] for r in found.where("feed = 'transactions'").collect()}
+    assert got == {"a": "UNCHANGED", "b": "UNCHANGED", "c": "CHANGED", "d": "NEW"}
+    assert not re.search(r"hashpartitioning\([^)]*merchant_name", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_training_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(fraud_model, "ROWS_PER_TASK", 100)
     assert fraud_model.dealt(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == 10
