@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from bankflow.schemas import FILE_COL, LOADED_AT, TRANSACTIONS, columns
 
+# Bits that tell keys with several rows from others: 4 MB, however many keys there are.
+KEY_BITS = 1 << 25
+
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, FILE_COL),
                    output: Sequence[str] | None = None) -> DataFrame:
@@ -27,6 +30,24 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, F
     return picked.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in out])
 
 
+def latest_rows(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, FILE_COL)) -> DataFrame:
+    """The rows that :func:`latest_per_key` gives, and all rows whose ``key`` is NULL.
+
+    Use it where most keys have a single row.  A first pass counts hashes of
+    the keys; then only rows whose key may have more are shuffled, and
+    all others stay where they are.
+    """
+    place = F.xxhash64(key).bitwiseAND(F.lit(KEY_BITS - 1))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_hash"))
+                .agg(F.first(word).alias("_word"), F.first(bit).alias("_bit"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    bits = repeated.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    marked = df.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+    several = F.col(key).isNotNull() & F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return (marked.where(~several).select(*df.columns)
+            .unionByName(latest_per_key(marked.where(several).select(*df.columns), key, order)))
+
+
 def repeated_keys(df: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """Keys occurring in more than one row: ``row_count``, ``version_count`` (distinct rows over
     ``compared``, NULL equal to NULL) and ``file_count`` (distinct ``_file``).

@@ -18,7 +18,7 @@ from bankflow.schemas import FILE_COL, LOADED_AT
 from bankflow.sources.staged import StagedTable
 from bankflow.streaming import FILES_PER_TRIGGER
 from bankflow.streaming.promote import raw_stream
-from bankflow.streaming.upserts import COMPACT_EVERY, LatestVersionTable
+from bankflow.streaming.upserts import COMPACT_EVERY, LatestVersionTable, compaction_due
 
 GROUPS = ["transaction_day", "currency", "risk_level"]
 # Decimals make sums exact, so that what is taken out leaves no remainder.  Amounts
@@ -88,7 +88,7 @@ def add_transactions(table: StagedTable, versions: LatestVersionTable, batch: Da
     sums = table.read().unionByName(_group_sums(moves)).groupBy(*GROUPS).agg(
         *[F.sum(name).cast(kind).alias(name) for name, kind in SUMS.items()])
     table.change(sums.where("transaction_count > 0"), replaced=[0], progress={stream: batch_id})
-    if compact_every and batch_id % compact_every == compact_every - 1:
+    if compaction_due(batch_id, compact_every):
         versions.compact(batch_id)
 
 

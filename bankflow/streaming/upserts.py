@@ -5,8 +5,10 @@ the buckets it touches.  Transactions are kept as a change log: Parquet files ca
 its rows to the latest version per key and appends that to a change log,
 one folder per batch id (replays overwrite their own folder).  The current
 table is the latest version per key over a compacted base and the changes
-after it.  Every ``compact_every`` batches the stream writes a new base, so
-reads stay bounded by the changes since the last compaction.  Picking the
+after it.  The stream writes a new base after ``compact_every`` batches, and
+again each time their number has doubled.  So no read takes more batches of
+changes than the base and ``compact_every`` hold, and all bases together are
+no larger than twice the changes.  Picking the
 latest version is order independent (greatest load time, then file, then
 row), so the result does not depend on how input was split into batches or
 on stops and restarts.
@@ -47,9 +49,8 @@ class LatestVersionTable:
 
     def append_changes(self, rows: DataFrame, batch_id: int, order=(LOADED_AT, FILE_COL)) -> None:
         """Append the latest version per key among ``rows`` as change batch ``batch_id``."""
-        latest = versions.latest_per_key(rows, self.key, order, output=[f.name for f in self.schema.fields])
-        nulls = rows.where(F.col(self.key).isNull()).select(*[f.name for f in self.schema.fields])
-        latest.unionByName(nulls).write.mode("overwrite").parquet(self._folder("changes", batch_id))
+        latest = versions.latest_rows(rows.select(*self.schema.names), self.key, order)
+        latest.write.mode("overwrite").parquet(self._folder("changes", batch_id))
 
     def read_changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch appended."""
@@ -71,8 +72,9 @@ class LatestVersionTable:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
-        if among is not None:
-            rows = rows.join(among.select(self.key), self.key, "left_semi")
+        if among is None:
+            return versions.latest_rows(rows, self.key, order)
+        rows = rows.join(among.select(self.key), self.key, "left_semi")
         names = self.schema.names
         keyed = versions.latest_per_key(rows, self.key, order, output=names)
         return keyed.unionByName(rows.where(F.col(self.key).isNull()).select(*names))
@@ -85,14 +87,23 @@ class LatestVersionTable:
         self.read(before=batch_id).write.mode("overwrite").parquet(self._folder("base", batch_id))
 
 
+def compaction_due(batch_id: int, compact_every: int) -> bool:
+    """Whether a new base follows this batch: after ``compact_every`` batches, twice as many, four times as many and so on.
+
+    With 0 there is none.
+    """
+    times, rest = divmod(batch_id + 1, compact_every) if compact_every else (0, 1)
+    return not rest and times & (times - 1) == 0
+
+
 def start_latest_versions(source: DataFrame, table: LatestVersionTable, checkpoint_dir: str,
                           trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Stream ``source`` into ``table``: each micro-batch appends its latest versions, and every
-    ``compact_every`` batches the table is compacted into a new base."""
+    """Stream ``source`` into ``table``: each micro-batch appends its latest versions, and the
+    table is compacted into a new base when :func:`compaction_due` says so."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.append_changes(batch, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
+        if compaction_due(batch_id, compact_every):
             table.compact(batch_id)
 
     return (source.writeStream.foreachBatch(upsert)

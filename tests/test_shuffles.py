@@ -6,9 +6,10 @@ import re
 import numpy as np
 
 from bankflow.llm import jaccard_join
-from bankflow.operators import fraud_model, risk, screening
+from bankflow.operators import fraud_model, risk, screening, versions
 from bankflow.plans import promotions
 from bankflow.schemas import FEED_SCHEMAS, columns, raw_schema
+from bankflow.streaming import upserts
 
 
 def plan(df) -> str:
@@ -82,3 +83,17 @@ def test_sketches_tell_large_sets_apart():
     assert not jaccard_join.close_sketches(one, far, 6000 * 20 // 180)
     small = jaccard_join.sketch(sets[:2000]).tobytes()  # has half the bits
     assert jaccard_join.close_sketches(one, small, 1000) and not jaccard_join.close_sketches(one, small, 300)
+
+
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    rows = people(spark, [("a", "Old", "Lee", 1), ("a", "New", "Lee", 2), ("a", "New", "Lee", 2), ("b", "Bo", "Z", 1),
+                          (None, "No", "Id", 1), (None, "No", "Id", 1)])
+    found = versions.latest_rows(rows, "customer_id")
+    assert sorted([(r["customer_id"], r["first_name"]) for r in found.collect()], key=str) == sorted(
+        [("a", "New"), ("b", "Bo"), (None, "No"), (None, "No")], key=str)
+    assert plan(found).startswith("Union")
+
+
+def test_a_table_of_versions_is_rewritten_less_often_as_it_grows():
+    assert [batch for batch in range(100) if upserts.compaction_due(batch, 10)] == [9, 19, 39, 79]
+    assert not any(upserts.compaction_due(batch, 0) for batch in range(100))
