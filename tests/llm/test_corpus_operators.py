@@ -43,6 +43,29 @@ def test_cached_encoding_equals_encoding_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    encoder, sizes = tokens.WordEncoder(BYTE_BPE), []
+    tokenizer = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = "".join(f" made{i}up" for i in range(5000))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) < 50
+
+
+def test_known_words_are_kept_within_bounds(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 200)
+    encoder, texts = tokens.WordEncoder(BYTE_BPE), random_texts(600)
+    whole = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = [ids for i in range(0, 600, 20) for ids in encoder.encode(texts[i:i + 20])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == whole
+
+
 def test_split_token_counts_equal_those_of_whole_texts(monkeypatch):
     texts = random_texts(3000)
     monkeypatch.setattr(token_counts.safe_parts, "__defaults__", (4,))
