@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.operators.changes import repeat_rows
+from bankflow.operators.versions import split_by_hash
 from bankflow.schemas import FILE_COL, PROMOTED_AT
 
 
@@ -19,11 +20,17 @@ def repaired(raw: DataFrame, staged: DataFrame, compared: Sequence[str]) -> Data
     the raw table with the time of this run.  Files found only in staging stay
     as they are, and those found only in the raw table stay pending.
 
-    Exact copies are counted before the shuffle, so a row promoted very often
-    weighs no more than others.
+    Rows are first counted by hash.  Those that both tables hold equally often
+    stay as they are, and only the others are compared whole.  Exact copies are
+    counted before the shuffle, so a row promoted very often weighs no more than others.
     """
     columns = staged.columns
     both = raw.select(FILE_COL).distinct().join(staged.select(FILE_COL).distinct(), FILE_COL)
+    hashed = F.xxhash64(FILE_COL, *compared)
+    uneven = (staged.select(hashed.alias("_hash"), F.lit(1).alias("_n")).unionByName(raw.select(hashed.alias("_hash"), F.lit(-1).alias("_n")))
+              .groupBy("_hash").agg(F.sum("_n").alias("_n")).where("_n != 0"))
+    staged, right = split_by_hash(staged, hashed, uneven)
+    raw, _ = split_by_hash(raw, hashed, uneven)
     now = F.current_timestamp().cast("timestamp_ntz")
     sides = (staged.withColumn("_in_raw", F.lit(False))
              .unionByName(raw.withColumn(PROMOTED_AT, F.lit(None).cast("timestamp_ntz")).select(*columns, F.lit(True).alias("_in_raw"))))
@@ -36,4 +43,5 @@ def repaired(raw: DataFrame, staged: DataFrame, compared: Sequence[str]) -> Data
     placed = F.coalesce(F.sum("_n").over(before), F.lit(0))
     kept = (counted.withColumn("_times", F.greatest(F.least("_n", wanted - placed), F.lit(0))).where("_times > 0")
             .withColumn(PROMOTED_AT, F.when(F.col("_in_raw"), now).otherwise(F.col(PROMOTED_AT))))
-    return repeat_rows(kept.select(*columns, "_times"), "_times").unionByName(staged.join(both, FILE_COL, "left_anti").select(*columns))
+    return (repeat_rows(kept.select(*columns, "_times"), "_times")
+            .unionByName(staged.join(both, FILE_COL, "left_anti").select(*columns)).unionByName(right))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.schemas import FILE_COL, LOADED_AT, TRANSACTIONS, columns
 
-# Bits that tell keys with several rows from others: 4 MB, however many keys there are.
+# Bits that tell some hashes from others: 4 MB, however many there are.
 KEY_BITS = 1 << 25
 
 
@@ -30,6 +30,25 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, F
     return picked.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in out])
 
 
+def split_by_hash(df: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit hash is among the column ``_hash`` of ``wanted``, with some others, and the rest.
+
+    Hashes are looked up in a small map of bits, so no row is shuffled.  All rows
+    with the same hash are on the same side; those without one are in the rest.
+    """
+    def place(value: Column) -> tuple[Column, Column]:
+        low = value.bitwiseAND(F.lit(KEY_BITS - 1))
+        return F.shiftright(low, 6), low.bitwiseAND(F.lit(63)).cast("int")
+
+    word, bit = place(F.col("_hash"))
+    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(
+        F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    word, bit = place(hashed)
+    marked = df.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+    among = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return marked.where(among).select(*df.columns), marked.where(~among).select(*df.columns)
+
+
 def latest_rows(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, FILE_COL)) -> DataFrame:
     """The rows that :func:`latest_per_key` gives, and all rows whose ``key`` is NULL.
 
@@ -37,15 +56,10 @@ def latest_rows(df: DataFrame, key: str, order: Sequence[str] = (LOADED_AT, FILE
     the keys; then only rows whose key may have more are shuffled, and
     all others stay where they are.
     """
-    place = F.xxhash64(key).bitwiseAND(F.lit(KEY_BITS - 1))
-    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_hash"))
-                .agg(F.first(word).alias("_word"), F.first(bit).alias("_bit"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
-    bits = repeated.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
-    marked = df.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
-    several = F.col(key).isNotNull() & F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
-    return (marked.where(~several).select(*df.columns)
-            .unionByName(latest_per_key(marked.where(several).select(*df.columns), key, order)))
+    hashed = F.xxhash64(key)
+    repeated = df.where(F.col(key).isNotNull()).groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    several, single = split_by_hash(df, F.when(F.col(key).isNotNull(), hashed), repeated)
+    return single.unionByName(latest_per_key(several, key, order))
 
 
 def repeated_keys(df: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:

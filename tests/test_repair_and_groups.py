@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bankflow.operators.components import linked_groups
 from bankflow.operators.repair import repaired
 from bankflow.operators.segments import assign_segments, segment_centres
+from bankflow.operators.versions import split_by_hash
 from bankflow.plans.groups import CREDIT_BEHAVIOUR, customer_segments
 from bankflow.plans.quality import repair_staging
 from bankflow.schemas import FEED_SCHEMAS, columns
@@ -32,6 +34,17 @@ def test_repaired_files_hold_their_raw_rows(spark, scale):
     assert len({r[3] for r in restored}) <= len(FEED_SCHEMAS)
 
 
+def test_repair_keeps_rows_that_agree_out_of_the_shuffle(spark):
+    raw = spark.range(2000).selectExpr("'f' AS _file", "id")
+    staged = raw.where("id != 7").withColumn("_promoted_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    fixed = repaired(raw, staged, ["id"])
+    assert fixed.count() == fixed.select("id").distinct().count() == 2000
+    assert fixed.where("_promoted_at != timestamp_ntz'2025-01-01'").select("id").collect() == [(7,)]
+    compared, _ = split_by_hash(raw, F.xxhash64("_file", "id"), raw.where("id = 7").select(F.xxhash64("_file", "id").alias("_hash")))
+    assert 1 <= compared.count() < 10
+    assert fixed._jdf.queryExecution().analyzed().toString().count("_bits") > 0
+
+
 def test_repair_drops_the_latest_copies_and_changes_nothing_twice(spark):
     raw = spark.createDataFrame(
         [("f1", "a", "Ann ", 1.0), ("f1", "a", "Ann ", 1.0), ("f1", "b", None, None), ("f1", "c", "Cy", 3.0), ("f3", "p", "P", 0.0)],
