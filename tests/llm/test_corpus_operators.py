@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,12 @@ def test_new_words_are_encoded_many_at_a_time():
     assert sum(sizes) < 50
 
 
+def test_pieces_that_recur_are_listed_once():
+    found, bounds = tokens.pieces(["a (b, a (b.", "", "\u00c9, \u0130, x"])
+    assert found.dictionary.to_pylist() == ["a", " (b", ",", " a", ".", "\u00c9", " \u0130,", " x"]
+    assert bounds.tolist() == [0, 6, 6, 10]
+
+
 def test_known_words_are_kept_within_bounds(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 200)
     encoder, texts = tokens.WordEncoder(BYTE_BPE), random_texts(600)
@@ -211,6 +219,16 @@ def test_languages_held_out(spark, sf001, odd_docs):
     assert {r[0] for r in language.identify_languages(odd_docs, untaught).select("lang_pred").collect()} == {"und"}
 
 
+def test_language_vectors_need_little_memory():
+    texts, idf = pa.array(["some words in a line " * 100] * 2000), np.ones(language.FEATURES)
+    tracemalloc.start()
+    for _, counts in language.ngram_counts(texts):
+        language.weighted(counts, idf)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 @pytest.mark.parametrize("unknown", ["en", "fr"])
 def test_texts_in_an_unknown_language_are_rejected(spark, sf001, unknown):
     docs = read_table(spark, sf001, "documents").where("lang is not null")
