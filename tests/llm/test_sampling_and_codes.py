@@ -144,6 +144,14 @@ def test_fragments_encode_and_decode_like_the_whole_text(monkeypatch):
     assert len(encoder.fragments("qzxqzx")) > 1
 
 
+def test_new_words_of_letters_are_encoded_together(monkeypatch):
+    encoder = fragments.FragmentEncoder(WORD_BPE)
+    monkeypatch.setattr(encoder, "fragments", None)  # nothing is left to cut
+    text = " ".join("madeup" + chr(97 + i % 26) * (i // 26 + 1) for i in range(2500))
+    expected = Tokenizer.from_file(WORD_BPE).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected
+
+
 def test_encoding_of_odd_documents(spark):
     docs = made_up_docs(50)
     whole = Tokenizer.from_file(WORD_BPE)
