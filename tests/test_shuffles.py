@@ -85,6 +85,26 @@ def test_sketches_tell_large_sets_apart():
     assert jaccard_join.close_sketches(one, small, 1000) and not jaccard_join.close_sketches(one, small, 300)
 
 
+def test_short_sketches_tell_apart_sets_just_below_the_limit(spark):
+    draw = np.random.default_rng(2)
+
+    def short(shingles):
+        return jaccard_join.folded(jaccard_join.sketch(shingles), jaccard_join.SHORT_SKETCH).view(np.int64).tolist()
+
+    def pairs(shared):
+        """Fifty pairs of made-up sets of 400 shingles, of which ``shared`` are in both."""
+        for _ in range(50):
+            both = draw.integers(0, 1 << 63, 800 - shared).astype(np.uint64)
+            yield 400, 400, short(both[:400]), short(both[-400:])
+
+    def kept(shared):
+        found = spark.createDataFrame(list(pairs(shared)), "left_size long, right_size long, left_sketch array<long>, right_sketch array<long>")
+        return found.where(jaccard_join.may_be_similar(80)).count()
+
+    assert kept(356) == 50  # 80.2 % of the union
+    assert kept(330) == 0  # 70.2 %
+
+
 def test_only_rows_of_repeated_keys_are_grouped(spark):
     rows = people(spark, [("a", "Old", "Lee", 1), ("a", "New", "Lee", 2), ("a", "New", "Lee", 2), ("b", "Bo", "Z", 1),
                           (None, "No", "Id", 1), (None, "No", "Id", 1)])
