@@ -66,6 +66,15 @@ def test_pieces_that_recur_are_listed_once():
     assert bounds.tolist() == [0, 6, 6, 10]
 
 
+def test_words_of_letters_are_encoded_without_mapping_bytes():
+    encoder, text = tokens.WordEncoder(BYTE_BPE), " plain words Of letters qxzzyq"
+    whole = encoder.tokenizer
+    joined = []
+    encoder.tokenizer = type("Watched", (), {"encode_batch_fast": lambda self, texts, **options: joined.extend(texts) or []})()
+    ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+    assert ids == whole.encode(text, add_special_tokens=False).ids and not joined
+
+
 def test_known_words_are_kept_within_bounds(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 200)
     encoder, texts = tokens.WordEncoder(BYTE_BPE), random_texts(600)
